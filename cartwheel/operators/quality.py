@@ -111,8 +111,9 @@ def source_freshness(raw: DataFrame, as_of: dt.datetime | str | None = None,
     age = (F.unix_micros(as_timestamp_ntz(as_of).cast("timestamp"))
            - F.unix_micros(F.col("latest_loaded_at").cast("timestamp")))
     return (raw.agg(latest.alias("latest_loaded_at"))
+            .withColumn("age_micros", age)
             .select("latest_loaded_at",
-                    F.floor(age / 1_000_000).cast("bigint").alias("age_seconds"))
+                    F.expr("age_micros div 1000000").cast("bigint").alias("age_seconds"))
             .select("latest_loaded_at", "age_seconds",
                     F.when(F.col("age_seconds").isNull() | (F.col("age_seconds") > error_after_seconds), "error")
                     .when(F.col("age_seconds") > warn_after_seconds, "warn")
