@@ -156,21 +156,10 @@ def dedupe_day(events: DataFrame, day: dt.date | str, key: str = "event_id",
     return latest_per_key(events.filter(F.to_date(col) == d), [key], [order])
 
 
-def hourly_cutoffs(valid: DataFrame, start: dt.datetime | None, days: int, hour: str = "_hour") -> DataFrame:
-    """Lookback cutoff of every batch when batches are applied in ``hour`` order.
-
-    The state's latest event time after a batch is the larger of the time before
-    it and the batch's own latest valid time (a batch row later than the cutoff
-    is kept; when none is, the batch's latest is already below the state's). So
-    the cutoff of batch h is the running maximum over the batches before h, less
-    ``days``. One row per batch; the window runs over those rows only.
-    """
-    per = valid.groupBy(hour).agg(F.max("event_at").alias("_batch_max"))
+def _running_max_before(per: DataFrame, col: str, hour: str, floor) -> F.Column:
+    """Largest ``col`` over the batches before each one (``floor`` included)."""
     ordered = Window.orderBy(hour).rowsBetween(Window.unboundedPreceding, -1)
-    base = _ntz(start) if start is not None else F.lit(None).cast("timestamp_ntz")
-    running = F.greatest(base, F.max("_batch_max").over(ordered))
-    cutoff = running - F.expr(f"INTERVAL {int(days)} DAYS")
-    return per.coalesce(1).select(hour, cutoff.alias("_cutoff"))
+    return F.greatest(floor, F.max(col).over(ordered))
 
 
 class Replay(NamedTuple):
@@ -183,31 +172,61 @@ def replay_batches(staged: DataFrame | None, batch: DataFrame, days: int = 3,
                    hour: str = "_hour") -> Replay:
     """Apply :func:`refresh_events` batch after batch, in ``hour`` order, as one plan.
 
-    ``batch`` holds parsed rows with lineage and a batch column ``hour``. Kept rows
-    are those past their batch's cutoff (see :func:`hourly_cutoffs`); the final
-    state takes, per event id, the kept row of the last batch that held it. The
-    shortcut needs the state's latest time never to drop, which holds unless a
-    later copy of an event carries an earlier time than the copy it replaces;
-    ``exact`` is False when that happens, and the caller replays one batch at a
-    time instead. ``changes`` holds the kept rows per batch, from which any
-    intermediate state can be rebuilt.
+    ``batch`` holds parsed rows with lineage and a batch column ``hour``. A batch's
+    cutoff is the state's latest event time before it, less ``days``. That time
+    is estimated as the running maximum over earlier batches (and the starting
+    state); the kept rows follow from the estimate, and the final state takes,
+    per event id, the kept row of the last batch that held it.
+
+    The estimate is then checked against the kept rows: the true latest time
+    before a batch lies between a lower bound (rows never replaced afterwards)
+    and the estimate, so when no row of the batch falls between the two cutoffs
+    the kept rows are exactly those of a one-batch-at-a-time replay. ``exact``
+    is False otherwise, and the caller replays batch by batch. All windows here
+    run over one row per batch. ``changes`` holds the kept rows per batch, from
+    which any intermediate state can be rebuilt.
     """
     valid = batch.filter(contract_ok())
     start = high_water(staged)
-    cut = hourly_cutoffs(valid, start, days, hour)
+    none_ts = F.lit(None).cast("timestamp_ntz")
+    start_lit = _ntz(start) if start is not None else none_ts
+    interval = F.expr(f"INTERVAL {int(days)} DAYS")
+
+    per = valid.groupBy(hour).agg(F.max("event_at").alias("_batch_max")).coalesce(1)
+    cut = per.select(hour, (_running_max_before(per, "_batch_max", hour, start_lit) - interval).alias("_cutoff"))
+    cut = cut.checkpoint()
     kept = valid.join(F.broadcast(cut), hour)
     kept = kept.filter(F.col("_cutoff").isNull() | (F.col("event_at") > F.col("_cutoff"))).drop("_cutoff")
     per_batch = latest_per_key(kept, ["event_id", hour], LINEAGE_ORDER)
     final = latest_per_key(per_batch, ["event_id"], [hour]).select(*STAGED_COLUMNS)
 
-    # Does any kept copy carry an earlier time than the copy it replaces?
-    versions = per_batch.select("event_id", hour, "event_at")
+    # Lower bound of the state's latest time before each batch: stored rows not yet
+    # replaced (an event's stored copies live until its first kept batch), and
+    # kept rows of earlier batches that no later batch replaces.
+    k = per_batch.select("event_id", hour, "event_at")
+    later = Window.partitionBy("event_id").orderBy(hour)
+    lasting = (k.withColumn("_next", F.lead(hour).over(later)).filter(F.col("_next").isNull())
+               .groupBy(hour).agg(F.max("event_at").alias("_lasting_max")))
+    bounds = per.join(lasting, hour, "left")
+    static_lit = none_ts
     if staged is not None:
-        first = (staged.join(per_batch.select("event_id").distinct(), "event_id", "left_semi")
-                 .groupBy("event_id").agg(F.max("event_at").alias("event_at"))
-                 .select("event_id", F.lit(None).cast(batch.schema[hour].dataType).alias(hour), "event_at"))
-        versions = first.unionByName(versions)
-    w = Window.partitionBy("event_id").orderBy(F.col(hour).asc_nulls_first())
-    earlier = versions.withColumn("_prev", F.lag("event_at").over(w)).filter(F.col("event_at") < F.col("_prev"))
-    exact = earlier.limit(1).count() == 0
+        first_kept = k.groupBy("event_id").agg(F.min(hour).alias(hour))
+        static = staged.join(first_kept, "event_id", "left_anti").agg(F.max("event_at")).first()[0]
+        static_lit = _ntz(static) if static is not None else none_ts
+        replaced = (staged.join(first_kept, "event_id")
+                    .groupBy(hour).agg(F.max("event_at").alias("_replaced_max")))
+        bounds = bounds.join(replaced, hour, "left")
+    else:
+        bounds = bounds.withColumn("_replaced_max", none_ts)
+    bounds = bounds.coalesce(1)
+    still_stored = F.max("_replaced_max").over(
+        Window.orderBy(hour).rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    floor = F.greatest(static_lit, still_stored)
+    low = bounds.select(hour, (_running_max_before(bounds, "_lasting_max", hour, floor) - interval)
+                        .alias("_low_cutoff"))
+    window = cut.join(low, hour).filter(F.col("_cutoff").isNotNull())
+    unsure = (valid.join(F.broadcast(window), hour)
+              .filter((F.col("event_at") <= F.col("_cutoff"))
+                      & (F.col("_low_cutoff").isNull() | (F.col("event_at") > F.col("_low_cutoff")))))
+    exact = unsure.limit(1).count() == 0
     return Replay(upsert(staged, final, ["event_id"]), per_batch, exact)

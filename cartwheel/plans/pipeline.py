@@ -143,3 +143,136 @@ def replay_hourly(spark: SparkSession, raw: DataFrame, staged: DataFrame | None,
         nxt = step.events
         state = _read_back(spark, nxt, f"{work}/states/{i:06d}") if work else nxt.checkpoint()
     return state
+
+
+def states_by_day(spark: SparkSession, raw: DataFrame, staged: DataFrame | None,
+                  days: list[dt.date], lookback_days: int = 3, work: str | None = None):
+    """The staged state at the end of each day when the landing hours are applied in
+    order: yields (day, state). One replay serves every day when it is exact;
+    otherwise each day's state is replayed from the start."""
+    batches = hourly_batches(raw)
+    if work is not None:
+        batches = _read_back(spark, batches, f"{work}/batches")
+    replay = incremental.replay_batches(staged, batches, lookback_days)
+    changes = replay.changes
+    if work is not None and replay.exact:
+        changes = _read_back(spark, changes, f"{work}/changes", partition_by=["_hour"])
+    for day in days:
+        end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+        if replay.exact:
+            upto = changes.filter(F.col("_hour") < F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz"))
+            final = incremental.latest_per_key(upto, ["event_id"], ["_hour"]).select(*staged.columns)
+            yield day, incremental.upsert(staged, final, ["event_id"])
+        else:
+            day_raw = raw.filter(hour_of_file() < F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz"))
+            yield day, replay_hourly(spark, day_raw, staged, lookback_days,
+                                     f"{work}/day-{day:%Y%m%d}" if work else None)
+
+
+def snapshot_over_days(spark: SparkSession, raw: DataFrame, staged: DataFrame, order_history: DataFrame,
+                       days: list[dt.date], work: str) -> DataFrame:
+    """Fold the order history forward day by day: refresh staging with the day's
+    landing hours, build the order facts of that state and run the snapshot with
+    the next midnight as its time. Each day's history is written, which cuts the
+    lineage of the next day's plan."""
+    hist_state = order_history
+    for i, (day, state) in enumerate(states_by_day(spark, raw, staged, days, work=f"{work}/replay")):
+        as_of = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+        nxt = history.snapshot_orders(hist_state, orders.order_facts(state), as_of)
+        hist_state = _read_back(spark, nxt, f"{work}/history/{i:03d}-{day:%Y%m%d}")
+    return hist_state
+
+
+class Models(NamedTuple):
+    events: DataFrame
+    sessions: DataFrame
+    order_facts: DataFrame
+    item_facts: DataFrame
+    customers: DataFrame
+    orders_wide: DataFrame
+    order_items_wide: DataFrame
+    customer_summary: DataFrame
+    daily_sales: DataFrame
+
+
+def build_models(events: DataFrame, as_of, dim: DataFrame | None = None, out: str | None = None) -> Models:
+    """Every model downstream of staging, written under ``out`` when given (each
+    written table is read back, so later models read files, not plans)."""
+    spark = events.sparkSession
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        return _read_back(spark, df, f"{out}/{name}" if out else None)
+
+    sess = keep(sessions_of(events), "int_session_events")
+    facts = keep(orders.order_facts(events, sess), "fct_orders")
+    items = keep(orders.order_item_facts(staging.flatten_order_items(events)), "fct_order_items")
+    dim = keep(dim if dim is not None else customers.customer_dimension(events, as_of, as_of), "dim_customers")
+    wide = keep(reporting.orders_wide(facts, dim), "analytics_orders")
+    wide_items = keep(reporting.order_items_wide(items, facts, dim), "analytics_order_items")
+    summary = keep(reporting.customer_summary(
+        dim, reporting.customer_order_stats(facts, as_of),
+        reporting.favorite_category(reporting.category_affinity(facts, items))), "analytics_customer_summary")
+    daily = keep(reporting.daily_sales(wide), "daily_sales")
+    return Models(events, sess, facts, items, dim, wide, wide_items, summary, daily)
+
+
+def sessions_of(events: DataFrame) -> DataFrame:
+    from cartwheel.operators.sessions import session_rollup
+    return session_rollup(events)
+
+
+def build_report(models: Models) -> DataFrame:
+    """Row count of every model, one small aggregate per table."""
+    spark = models.events.sparkSession
+    parts = [spark.createDataFrame([], "model string, row_count bigint")]
+    for name, df in models._asdict().items():
+        parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("model"), "row_count"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def full_rebuild(spark: SparkSession, raw: DataFrame, staged: DataFrame | None, as_of, out: str) -> DataFrame:
+    """Rebuild every model from scratch: every valid raw row is merged into the
+    stored staging history with no lookback (the last copy of an event by load
+    time, file and row wins), the customer dimension is built in full rather
+    than incrementally, and all reports follow. Returns the row count per model."""
+    batch = parse_raw(raw, as_of).filter(incremental.contract_ok())
+    latest = incremental.latest_per_key(batch, ["event_id"], incremental.LINEAGE_ORDER)
+    events = _read_back(spark, incremental.upsert(staged, latest.select(*STAGED_EVENTS.fieldNames()),
+                                                  ["event_id"]), f"{out}/stg_events")
+    return build_report(build_models(events, as_of, out=out))
+
+
+def hourly_run(spark: SparkSession, root: str, day: dt.date | str, run_time, state: dict[str, str | None],
+               out: str) -> DataFrame:
+    """The scheduled hourly job.
+
+    Checks that files arrived for ``day``; loads the new landing files into the raw
+    table; refreshes staging (with quarantine) and the customer dimension
+    incrementally; rebuilds facts and reports; runs the data tests. ``state``
+    names the previous ``raw``, ``staged`` and ``customers`` tables (None for a
+    first run). Every output goes under ``out``. Returns the test report, with one
+    'no_files' row when nothing arrived.
+    """
+    arrivals = landing.landing_arrivals(spark, root, day)
+    if arrivals.limit(1).count() == 0:
+        return spark.createDataFrame([("landing", "files_arrived", 1, "error", "no_files")],
+                                     "table_name string, check_name string, failures bigint, "
+                                     "severity string, status string")
+
+    def table(name):
+        path = state.get(name)
+        return spark.read.parquet(path) if path else None
+
+    raw_prev, staged_prev, dim_prev = table("raw"), table("staged"), table("customers")
+    load = load_raw_events(spark, root, raw_prev, run_time, out=f"{out}/raw", rejected_out=f"{out}/rejected")
+    new_rows = load.raw.filter(F.col("loaded_at") == F.lit(str(run_time)).cast("timestamp_ntz"))
+    stage = refresh_staging(new_rows, staged_prev, run_time, out=f"{out}/stg_events",
+                            quarantine_out=f"{out}/quarantine")
+    dim = incremental.refresh_customers(stage.events, dim_prev, run_time, run_time)
+    models = build_models(stage.events, run_time, dim=dim, out=f"{out}/models")
+    report = quality.quality_report(stage.events, customers.purchase_history(stage.events),
+                                    models.orders_wide, models.customer_summary, run_time)
+    return _read_back(spark, report, f"{out}/quality_report")
