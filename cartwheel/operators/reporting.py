@@ -183,9 +183,14 @@ def daily_sales(wide_orders: DataFrame, day: dt.date | str | None = None) -> Dat
     Counts are taken per (day, channel) and rolled up to the day, so the top
     channel needs no second pass over the orders.
     """
-    per_channel = _channel_counts(wide_orders, day)
+    return daily_from_channel_counts(_channel_counts(wide_orders, day))
+
+
+def daily_from_channel_counts(per_channel: DataFrame) -> DataFrame:
+    """Roll (order_date, acquisition_channel, n rows, s = exact value sum, c = non-NULL
+    values) up to one daily sales row per day."""
     return (per_channel.groupBy("order_date")
-            .agg(F.sum("s").alias("_s"), F.sum("n").alias("total_orders"),
+            .agg(F.sum("s").alias("_s"), F.sum("n").cast("bigint").alias("total_orders"),
                  F.sum("c").alias("_c"),
                  F.min_by("acquisition_channel", _top_key()).alias("top_channel"))
             .select("order_date", F.col("_s").cast("double").alias("total_revenue"),
