@@ -39,6 +39,8 @@ def _norm(v):
         return float(v)
     if isinstance(v, float) and math.isnan(v):
         return "nan"
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
