@@ -110,7 +110,15 @@ def serve_requests(requests: DataFrame, wide_orders: DataFrame, summary: DataFra
                                        "avg_order_value", "top_channel"])).alias("body")))
 
     customers = _serve_customer_routes(req, summary)
-    return orders.unionByName(sales).unionByName(customers)
+    customer_routes = ["get_customer", "create_customer", "update_customer", "delete_customer"]
+    route = F.col("route")
+    unanswered = (req.filter(~route.isin(["get_order", "get_sales", *customer_routes]) | route.isNull()
+                             | (route.isin(customer_routes) & F.col("customer_id").isNull()))
+                  .select("request_id", "route", "requested_at",
+                          F.when(route.isin(customer_routes), 422).otherwise(404).alias("status"),
+                          F.when(route.isin(customer_routes), _json([F.lit("Customer id required").alias("detail")]))
+                          .otherwise(_json([F.lit("Not Found").alias("detail")])).alias("body")))
+    return orders.unionByName(sales).unionByName(customers).unionByName(unanswered)
 
 
 def _serve_customer_routes(req: DataFrame, summary: DataFrame) -> DataFrame:
