@@ -230,3 +230,23 @@ def replay_batches(staged: DataFrame | None, batch: DataFrame, days: int = 3,
                       & (F.col("_low_cutoff").isNull() | (F.col("event_at") > F.col("_low_cutoff")))))
     exact = unsure.limit(1).count() == 0
     return Replay(upsert(staged, final, ["event_id"]), per_batch, exact)
+
+
+def late_arrivals(batch: DataFrame, staged: DataFrame | None, days: int = 3,
+                  col: str = "event_at") -> DataFrame:
+    """Batch events the lookback drops: a known time at or before the cutoff (the
+    state's latest event time minus ``days``). Columns: event_id, event_type,
+    event_at, cutoff and seconds_behind (cutoff minus event time). Nothing is
+    dropped on a first run."""
+    top = high_water(staged, col)
+    if top is None:
+        return batch.limit(0).select("event_id", "event_type", col,
+                                     F.lit(None).cast("timestamp_ntz").alias("cutoff"),
+                                     F.lit(None).cast("bigint").alias("seconds_behind"))
+    cutoff = _ntz(top - dt.timedelta(days=days))
+    behind = (F.unix_micros(cutoff.cast("timestamp")) - F.unix_micros(F.col(col).cast("timestamp")))
+    return (batch.filter(F.col(col) <= cutoff)
+            .select("event_id", "event_type", col, cutoff.alias("cutoff"),
+                    behind.alias("_behind"))
+            .select("event_id", "event_type", col, "cutoff",
+                    (F.col("_behind") / 1_000_000).cast("bigint").alias("seconds_behind")))

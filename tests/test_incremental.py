@@ -133,3 +133,15 @@ def test_replay_equals_batch_by_batch(spark):
             exact_runs += 1
             assert sorted(map(tuple, fast.events.collect())) == sorted(map(tuple, slow.collect()))
     assert exact_runs > 0
+
+
+def test_late_arrivals_are_the_rows_the_lookback_drops(spark):
+    state = staged(spark, [event("a", "s", BASE, "product_view", "c")])
+    cutoff = BASE - dt.timedelta(days=3)
+    batch = staged(spark, [event("b", "s", cutoff, "product_view", "c"),
+                           event("c", "s", cutoff + dt.timedelta(seconds=1), "product_view", "c"),
+                           event("d", "s", cutoff - dt.timedelta(hours=2), "product_view", "c")])
+    late = {r.event_id: r.seconds_behind for r in incremental.late_arrivals(batch, state, 3).collect()}
+    assert late == {"b": 0, "d": 7200}
+    kept = {r.event_id for r in incremental.lookback_filter(batch, state, 3).collect()}
+    assert kept.isdisjoint(late) and kept | set(late) == {"b", "c", "d"}
