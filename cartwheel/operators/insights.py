@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from cartwheel.functions import day_diff, exact_sum
+from cartwheel.functions import exact_sum
 
 FUNNEL_STEPS = ["product_view", "cart_add", "checkout_start", "order_create", "order_paid",
                 "order_fulfilled"]

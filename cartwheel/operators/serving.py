@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from cartwheel.schemas import SUMMARY_COLUMNS
 
 ORDER_LOOKUP_COLUMNS = ["order_id", "customer_id", "order_date", "total_order_value",
                         "acquisition_channel"]
@@ -175,7 +174,3 @@ def _serve_customer_routes(req: DataFrame, summary: DataFrame) -> DataFrame:
                    F.when(found, row).otherwise(_json([F.lit("Customer not found").alias("detail")])))
             .when(is_del, deleted).otherwise(echo))
     return t.select("request_id", "route", "requested_at", status.alias("status"), body.alias("body"))
-
-
-def summary_columns() -> list[str]:
-    return list(SUMMARY_COLUMNS)

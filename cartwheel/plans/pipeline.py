@@ -14,7 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cartwheel.operators import customers, history, incremental, orders, quality, reporting, staging
-from cartwheel.schemas import RAW_EVENTS, STAGED_EVENTS
+from cartwheel.operators.sessions import session_rollup
+from cartwheel.schemas import STAGED_EVENTS
 from cartwheel.sources import landing
 
 
@@ -203,7 +204,7 @@ def build_models(events: DataFrame, as_of, dim: DataFrame | None = None, out: st
     def keep(df: DataFrame, name: str) -> DataFrame:
         return _read_back(spark, df, f"{out}/{name}" if out else None)
 
-    sess = keep(sessions_of(events), "int_session_events")
+    sess = keep(session_rollup(events), "int_session_events")
     facts = keep(orders.order_facts(events, sess), "fct_orders")
     items = keep(orders.order_item_facts(staging.flatten_order_items(events)), "fct_order_items")
     dim = keep(dim if dim is not None else customers.customer_dimension(events, as_of, as_of), "dim_customers")
@@ -216,11 +217,6 @@ def build_models(events: DataFrame, as_of, dim: DataFrame | None = None, out: st
     return Models(events, sess, facts, items, dim, wide, wide_items, summary, daily)
 
 
-def sessions_of(events: DataFrame) -> DataFrame:
-    from cartwheel.operators.sessions import session_rollup
-    return session_rollup(events)
-
-
 def build_report(models: Models) -> DataFrame:
     """Row count of every model, one small aggregate per table."""
     spark = models.events.sparkSession

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the same Parquet tables and compare results."""
+"""Run the SQL oracles in DuckDB over the same Parquet tables and compare results."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ def data_dir(sf: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
 
-def reference_sql(name: str) -> str:
+def oracle_sql_text(name: str) -> str:
     return (PLANS_DIR / f"{name}.sql").read_text()
 
 

@@ -1,11 +1,11 @@
-"""Each query that has reference SQL beside it gives the same rows as DuckDB."""
+"""Each query that has an SQL oracle beside it gives the same rows as DuckDB."""
 
 from __future__ import annotations
 
 import pytest
 
 from cartwheel.plans import analysis, checks, maintenance, service, snapshots, warehouse
-from tests.oracle import PLANS_DIR, compare_with_sql, data_dir, reference_sql
+from tests.oracle import PLANS_DIR, compare_with_sql, data_dir, oracle_sql_text
 
 MODULES = [warehouse, analysis, checks, service, snapshots, maintenance]
 NAMES = sorted(p.stem for p in PLANS_DIR.glob("*.sql"))
@@ -19,16 +19,16 @@ def plan_for(name):
     raise LookupError(name)
 
 
-def test_every_reference_sql_has_a_plan():
+def test_every_sql_oracle_has_a_plan():
     for name in NAMES:
         assert callable(plan_for(name))
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_sql_oracle(spark, name, scale):
     folder = data_dir(scale)
     df = plan_for(name)(spark, folder)
     tol = 0.011 if "pct_of_order_revenue" in df.columns else 1e-6
-    problems = compare_with_sql(df, folder, reference_sql(name), abs_tol=tol)
+    problems = compare_with_sql(df, folder, oracle_sql_text(name), abs_tol=tol)
     assert not problems, "\n".join(problems)
