@@ -33,26 +33,29 @@ ITEMS_PATH = "$.order.items"
 
 
 def parse_events(raw: DataFrame, run_time: dt.datetime | str | None = None,
-                 column: str = "event_data") -> DataFrame:
+                 column: str = "event_data", strict: bool = False) -> DataFrame:
     """Type raw documents into the 19-column staging form.
 
     Missing paths, JSON null and values that do not cast give NULL: strings take
     JSON numbers as their text, event times keep the written wall clock and drop
-    any zone suffix, epoch numbers and unreadable times give NULL. The item list
+    any zone suffix, epoch numbers and unreadable times give NULL. With
+    ``strict`` a value that does not cast fails the job instead. The item list
     stays semi-structured. ``processed_at`` is the run time. Extra raw columns
     (lineage) are not carried; use :func:`parse_events_with_lineage` for that.
     """
-    return raw.select(*_parsed_columns(F.col(column), run_time))
+    return raw.select(*_parsed_columns(F.col(column), run_time, strict))
 
 
-def parse_events_with_lineage(raw: DataFrame, run_time: dt.datetime | str | None = None) -> DataFrame:
+def parse_events_with_lineage(raw: DataFrame, run_time: dt.datetime | str | None = None,
+                              strict: bool = False) -> DataFrame:
     """:func:`parse_events` plus the raw table's lineage columns."""
-    return raw.select(*_parsed_columns(F.col("event_data"), run_time),
+    return raw.select(*_parsed_columns(F.col("event_data"), run_time, strict),
                       "source_file", "file_row_number", "loaded_at")
 
 
-def _parsed_columns(doc: Column, run_time) -> list[Column]:
-    cols = [F.try_variant_get(doc, path, typ).alias(name) for name, path, typ in EVENT_PATHS]
+def _parsed_columns(doc: Column, run_time, strict: bool = False) -> list[Column]:
+    get = F.variant_get if strict else F.try_variant_get
+    cols = [get(doc, path, typ).alias(name) for name, path, typ in EVENT_PATHS]
     items = F.try_variant_get(doc, ITEMS_PATH, "variant")
     cols.append(F.when(~F.is_variant_null(items), items).alias("order_items_array"))
     cols.append(as_timestamp(run_time).alias("processed_at"))

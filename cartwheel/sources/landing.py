@@ -36,7 +36,8 @@ def root_path(spark: SparkSession, root: str) -> str:
 
 def relative_path(file_path: Column, root: str) -> Column:
     """A scanned file's path relative to the landing root, URI escapes decoded."""
-    pattern = "^[^/]*/*" + re.escape(root.lstrip("/")) + "/(.*)$"
+    # Optional scheme and authority (file:///, s3a://bucket, hdfs://host:port), then the root.
+    pattern = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?(?://[^/]*)?" + re.escape(root) + "/(.*)$"
     return F.url_decode(F.regexp_extract(file_path, pattern, 1))
 
 
