@@ -61,9 +61,8 @@ def load_raw_events(spark: SparkSession, root: str, raw: DataFrame | None = None
         empty_rejects = spark.createDataFrame([], "source_file string, bad_lines bigint")
         return RawLoad(_read_back(spark, raw, out), empty_rejects)
     scan = landing.scan_landing(spark, root, paths)
-    lineage = landing.with_lineage(scan, run_time, use_file_time=use_file_time)
-    if rejected_out:
-        lineage = _read_back(spark, lineage, f"{rejected_out}/_lineage")
+    # Both outputs read the parsed lines: checkpoint them once instead of scanning twice.
+    lineage = landing.with_lineage(scan, run_time, use_file_time=use_file_time).checkpoint()
     rejected = landing.rejected_files(lineage)
     good = landing.skip_bad_files(lineage)
     next_raw = landing.load_new_files(raw, good)

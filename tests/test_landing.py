@@ -121,3 +121,26 @@ def test_listing_and_arrivals(spark, root):
     hours = {r.hour: (r.files, r.bytes) for r in landing.landing_arrivals(spark, root, "2026-02-06").collect()}
     assert set(hours) == {22, 23} and hours[22][0] == 2
     assert landing.landing_arrivals(spark, root, "2026-03-01").count() == 0
+
+
+def test_lineage_numbers_across_splits_of_one_file(spark):
+    """An uncompressed file read as several splits is still numbered 1..n in file order."""
+    r = tempfile.mkdtemp(prefix="landing-split-")
+    path = os.path.join(r, "raw-events/2026/02/06/10/plain.json")
+    os.makedirs(os.path.dirname(path))
+    with open(path, "w") as f:
+        for i in range(1, 3001):
+            f.write(json.dumps({"event_id": f"e{i}", "n": i}) + "\n")
+            if i % 7 == 0:
+                f.write("\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        scan = landing.scan_landing(spark, r)
+        assert scan.rdd.getNumPartitions() > 3
+        lin = landing.with_lineage(scan, "2026-02-07 00:00:00")
+        got = [(row.file_row_number, row.n) for row in
+               lin.select("file_row_number", F.try_variant_get("event_data", "$.n", "int").alias("n")).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert sorted(got) == [(i, i) for i in range(1, 3001)]
