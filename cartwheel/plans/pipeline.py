@@ -9,6 +9,7 @@ is overwriting, and the written table cuts the lineage of the next step.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -240,19 +241,31 @@ def full_rebuild(spark: SparkSession, raw: DataFrame, staged: DataFrame | None,
     return build_report(build_models(events, as_of, out=out))
 
 
+def wait_for_arrivals(spark: SparkSession, root: str, day: dt.date | str, poke_seconds: float = 3600,
+                      timeout_seconds: float = 10800) -> bool:
+    """Poll the landing listing of ``day`` until a file is there or the time is up.
+    Only the folder listing is read, never the files."""
+    deadline = time.monotonic() + timeout_seconds
+    while True:
+        if landing.landing_arrivals(spark, root, day).limit(1).count() > 0:
+            return True
+        if time.monotonic() + poke_seconds > deadline:
+            return False
+        time.sleep(poke_seconds)
+
+
 def hourly_run(spark: SparkSession, root: str, day: dt.date | str, run_time, state: dict[str, str | None],
-               out: str) -> DataFrame:
+               out: str, wait_seconds: float = 0, poke_seconds: float = 3600) -> DataFrame:
     """The scheduled hourly job.
 
-    Checks that files arrived for ``day``; loads the new landing files into the raw
+    Waits up to ``wait_seconds`` for files of ``day`` to arrive; loads the new landing files into the raw
     table; refreshes staging (with quarantine) and the customer dimension
     incrementally; rebuilds facts and reports; runs the data tests. ``state``
     names the previous ``raw``, ``staged`` and ``customers`` tables (None for a
     first run). Every output goes under ``out``. Returns the test report, with one
     'no_files' row when nothing arrived.
     """
-    arrivals = landing.landing_arrivals(spark, root, day)
-    if arrivals.limit(1).count() == 0:
+    if not wait_for_arrivals(spark, root, day, poke_seconds, wait_seconds):
         return spark.createDataFrame([("landing", "files_arrived", 1, "error", "no_files")],
                                      "table_name string, check_name string, failures bigint, "
                                      "severity string, status string")

@@ -21,12 +21,17 @@ def _check_ident(value: str) -> str:
 
 
 def publish(df: DataFrame, name: str, schema: str | None = None, mode: str = "table",
-            path: str | None = None, partition_by: list[str] | None = None) -> None:
+            path: str | None = None, partition_by: list[str] | None = None,
+            bucket_by: tuple[int, list[str]] | None = None) -> None:
     """Publish ``df`` as a full-refresh named table or as a view.
 
     ``mode='table'`` replaces the table's content (creating the schema when
-    needed); with ``path`` the table's files live there. ``mode='view'`` registers
-    a temporary view, which sees later changes of its inputs. Returns nothing.
+    needed); with ``path`` the table's files live there. ``partition_by`` lays the
+    files out by column values (date partitions prune scans); ``bucket_by``
+    (count, columns) hash-buckets and sorts the files so that later joins and
+    aggregations on those columns between tables bucketed alike need no shuffle.
+    ``mode='view'`` registers a temporary view, which sees later changes of its
+    inputs. Returns nothing.
     """
     spark = df.sparkSession
     _check_ident(name)
@@ -42,6 +47,9 @@ def publish(df: DataFrame, name: str, schema: str | None = None, mode: str = "ta
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        count, columns = bucket_by
+        writer = writer.bucketBy(count, *columns).sortBy(*columns)
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(full)

@@ -70,3 +70,4 @@ def test_stream_daily_sales_equals_batch(spark, tables_dir):
     for a, b in zip(live, batch):
         assert a[0] == b[0] and a[2] == b[2] and a[4] == b[4]
         assert (a[1] is None and b[1] is None) or abs(a[1] - b[1]) < 1e-6
+
