@@ -63,7 +63,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         df = _report(args.name)(spark, args.tables)
         if args.out:
-            df.write.mode("overwrite").parquet(args.out)
+            df.write.parquet(args.out)
         else:
             df.show(truncate=False)
 

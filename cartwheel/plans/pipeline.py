@@ -2,8 +2,9 @@
 the scheduled hourly run and a full rebuild.
 
 Jobs take storage locations as arguments. Outputs are written to new folders
-(or by date partition) and read back, so a retried job never reads a table it
-is overwriting, and the written table cuts the lineage of the next step.
+(a job refuses to write over an existing path) and read back, so a job never
+reads a table it is replacing, and the written table cuts the lineage of the
+next step.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ class RawLoad(NamedTuple):
     rejected: DataFrame
 
 
-def _read_back(spark: SparkSession, df: DataFrame, path: str | None, mode: str = "overwrite",
+def _read_back(spark: SparkSession, df: DataFrame, path: str | None, mode: str = "errorifexists",
                partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` to ``path`` (which must not exist yet) and read it back."""
     if path is None:
         return df
     writer = df.write.mode(mode)
@@ -101,6 +103,16 @@ def refresh_staging(raw: DataFrame, staged: DataFrame | None, run_time: dt.datet
     return StageRun(_read_back(spark, step.events, out), quarantined)
 
 
+def reload_since(spark: SparkSession, target: DataFrame, source: DataFrame, day: dt.date | str,
+                 out: str) -> DataFrame:
+    """Reload every row dated on or after ``day`` from ``source``: the next table is
+    written to ``out`` laid out by ``event_date``, so the reloaded slice occupies
+    its own date partitions and later reads of a day prune the rest."""
+    nxt = (incremental.load_since(target, source, day).withColumn("event_date", F.to_date("event_at"))
+           .repartitionByRange("event_date", "event_id"))
+    return _read_back(spark, nxt, out, partition_by=["event_date"]).select(*target.columns)
+
+
 def hour_of_file(col: str = "source_file") -> F.Column:
     """The landing hour of a file from its ``raw-events/YYYY/MM/DD/HH/`` folder."""
     parts = F.regexp_extract(F.col(col), r"raw-events/(\d{4})/(\d{2})/(\d{2})/(\d{2})/", 0)
@@ -134,7 +146,7 @@ def replay_hourly(spark: SparkSession, raw: DataFrame, staged: DataFrame | None,
         batches = _read_back(spark, batches, f"{work}/batches")
     replay = incremental.replay_batches(staged, batches, days)
     if work is not None:
-        replay.changes.write.mode("overwrite").partitionBy("_hour").parquet(f"{work}/changes")
+        replay.changes.write.partitionBy("_hour").parquet(f"{work}/changes")
     if replay.exact:
         return _read_back(spark, replay.events, f"{work}/state" if work else None)
     state = staged
