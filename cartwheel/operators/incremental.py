@@ -20,8 +20,9 @@ from cartwheel.schemas import REQUIRED_EVENT_COLUMNS, STAGED_COLUMNS
 
 EPOCH = dt.datetime(1970, 1, 1)
 LINEAGE_ORDER = ["loaded_at", "source_file", "file_row_number"]
-# Key sets up to this many rows are broadcast to anti-joins against a large state.
-MAX_BROADCAST_KEYS = 5_000_000
+# Key sets up to this many rows (tens of MB of ids) are broadcast to anti-joins against a
+# large state.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def _ntz(value: dt.datetime) -> F.Column:
@@ -197,7 +198,8 @@ def replay_batches(staged: DataFrame | None, batch: DataFrame, days: int = 3,
     cut = cut.checkpoint()
     kept = valid.join(F.broadcast(cut), hour)
     kept = kept.filter(F.col("_cutoff").isNull() | (F.col("event_at") > F.col("_cutoff"))).drop("_cutoff")
-    per_batch = latest_per_key(kept, ["event_id", hour], LINEAGE_ORDER)
+    # The kept rows feed the check, the change log and the final merge: materialise once.
+    per_batch = latest_per_key(kept, ["event_id", hour], LINEAGE_ORDER).checkpoint()
     final = latest_per_key(per_batch, ["event_id"], [hour]).select(*STAGED_COLUMNS)
 
     # Lower bound of the state's latest time before each batch: stored rows not yet

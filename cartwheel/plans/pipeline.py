@@ -146,7 +146,7 @@ def replay_hourly(spark: SparkSession, raw: DataFrame, staged: DataFrame | None,
         batches = _read_back(spark, batches, f"{work}/batches")
     replay = incremental.replay_batches(staged, batches, days)
     if work is not None:
-        replay.changes.write.partitionBy("_hour").parquet(f"{work}/changes")
+        replay.changes.repartition("_hour").write.partitionBy("_hour").parquet(f"{work}/changes")
     if replay.exact:
         return _read_back(spark, replay.events, f"{work}/state" if work else None)
     state = staged

@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from cartwheel.functions import as_timestamp_ntz
 
-# A broadcast of the per-split offsets is used up to this many splits; beyond it a
-# shuffle join (still one row per split on the small side) is planned.
-MAX_BROADCAST_SPLITS = 2_000_000
+# A broadcast of the per-split offsets (about 100 bytes a row) is used up to this many
+# splits; beyond it a shuffle join (still one row per split on the small side) is planned.
+MAX_BROADCAST_SPLITS = 200_000
 
 
 def root_path(spark: SparkSession, root: str) -> str:
