@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from cartwheel.operators import reporting
+
 
 ORDER_LOOKUP_COLUMNS = ["order_id", "customer_id", "order_date", "total_order_value",
                         "acquisition_channel"]
@@ -70,7 +72,7 @@ def _json(cols) -> F.Column:
 
 
 def serve_requests(requests: DataFrame, wide_orders: DataFrame, summary: DataFrame,
-                   daily: DataFrame) -> DataFrame:
+                   daily: DataFrame | None = None) -> DataFrame:
     """Answer a batch of mixed requests in request order: one response per request.
 
     Columns: request_id, route, requested_at, status (HTTP code) and body (JSON).
@@ -80,12 +82,17 @@ def serve_requests(requests: DataFrame, wide_orders: DataFrame, summary: DataFra
     request_id) order with window functions: a delete hides everything created
     before it, an update rewrites name, email and country of the rows present,
     a create adds a row. Unknown ids and days answer 404, malformed dates 400.
+
+    Tables are narrowed to the requested keys (semi-joins) before any per-key
+    aggregate, so the work follows the requests, not the table sizes. Without
+    ``daily`` the sales of the requested days are computed from ``wide_orders``.
     """
     req = requests.select("request_id", "route", "requested_at", "order_id", "customer_id",
                           "sale_date", *EDIT_COLUMNS)
 
     # Orders: the first wide row per requested id.
-    order_pick = (wide_orders.groupBy("order_id")
+    asked_orders = req.filter(F.col("route") == "get_order").select("order_id").distinct()
+    order_pick = (wide_orders.join(asked_orders, "order_id", "left_semi").groupBy("order_id")
                   .agg(F.min_by(F.struct(*ORDER_LOOKUP_COLUMNS),
                                 F.struct("ordered_at", F.col("customer_email").isNull(),
                                          "customer_email", "customer_id")).alias("o")))
@@ -99,6 +106,9 @@ def serve_requests(requests: DataFrame, wide_orders: DataFrame, summary: DataFra
     # Sales: parse the day; unparseable text is a client error.
     sales_req = (req.filter(F.col("route") == "get_sales")
                  .withColumn("_day", F.try_to_date("sale_date", "yyyy-MM-dd")))
+    if daily is None:
+        asked_days = sales_req.select(F.col("_day").alias("order_date")).filter(F.col("order_date").isNotNull())
+        daily = reporting.daily_sales(wide_orders.join(asked_days.distinct(), "order_date", "left_semi"))
     sales = (sales_req.join(daily.withColumnRenamed("order_date", "_day"), "_day", "left")
              .select("request_id", "route", "requested_at",
                      F.when(F.col("_day").isNull(), 400)
@@ -124,7 +134,8 @@ def _serve_customer_routes(req: DataFrame, summary: DataFrame) -> DataFrame:
     routes = ["get_customer", "create_customer", "update_customer", "delete_customer"]
     timeline = req.filter(F.col("route").isin(routes) & F.col("customer_id").isNotNull())
     # The row a plain fetch would return for an id before any edit.
-    base = (summary.groupBy("customer_id")
+    base = (summary.join(timeline.select("customer_id").distinct(), "customer_id", "left_semi")
+            .groupBy("customer_id")
             .agg(F.min_by(F.struct(*CUSTOMER_LOOKUP_COLUMNS),
                           F.struct(F.col("customer_email").isNull(), "customer_email",
                                    F.col("customer_country").isNull(), "customer_country",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import reporting, serving
+from cartwheel.operators import serving
 from cartwheel.plans import warehouse
 from cartwheel.plans.warehouse import AS_OF
 from cartwheel.sources.tables import read_table
@@ -40,7 +40,5 @@ def delete_customers(spark: SparkSession, folder: str, as_of: str = AS_OF) -> Da
 
 
 def serve_api_requests(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
-    wide = warehouse.orders_wide(spark, folder, as_of)
-    return serving.serve_requests(requests(spark, folder), wide,
-                                  warehouse.customer_summary(spark, folder, as_of),
-                                  reporting.daily_sales(wide))
+    return serving.serve_requests(requests(spark, folder), warehouse.orders_wide(spark, folder, as_of),
+                                  warehouse.customer_summary(spark, folder, as_of))
