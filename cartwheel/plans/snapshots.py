@@ -16,7 +16,7 @@ def order_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_orders(spark: SparkSession, folder: str) -> DataFrame:
     source = hist.latest_per_key(warehouse.order_facts(spark, folder))
-    return hist.snapshot_changes(order_history(spark, folder), source)
+    return hist.snapshot_scd2(order_history(spark, folder), source)
 
 
 def invalidate_deleted_orders(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
