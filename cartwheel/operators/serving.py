@@ -140,30 +140,13 @@ def _serve_customer_routes(req: DataFrame, summary: DataFrame) -> DataFrame:
                           F.struct(F.col("customer_email").isNull(), "customer_email",
                                    F.col("customer_country").isNull(), "customer_country",
                                    F.col("customer_name").isNull(), "customer_name")).alias("base")))
-    t = timeline.join(base, "customer_id", "left")
-    order = Window.partitionBy("customer_id").orderBy("requested_at", "request_id")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    t = _edit_state(timeline.join(base, "customer_id", "left"))
     is_del = F.col("route") == "delete_customer"
-    is_upd = F.col("route") == "update_customer"
-    is_new = F.col("route") == "create_customer"
-    seq = F.row_number().over(order)
-    t = t.withColumn("_seq", seq)
-    t = (t.withColumn("_last_del", F.max(F.when(is_del, F.col("_seq"))).over(before))
-         .withColumn("_last_upd", F.max(F.when(is_upd, F.col("_seq"))).over(before))
-         .withColumn("_upd", F.last(F.when(is_upd, F.struct(*EDIT_COLUMNS)), ignorenulls=True).over(before))
-         # Deletes split the timeline into epochs; creates are seen within their epoch.
-         .withColumn("_epoch", F.sum(F.when(is_del, 1).otherwise(0)).over(
-             order.rowsBetween(Window.unboundedPreceding, 0)))
-         )
-    epoch = Window.partitionBy("customer_id", "_epoch").orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)
-    t = (t.withColumn("_first_new", F.first(F.when(is_new, F.struct(
-                F.col("_seq").alias("seq"), *EDIT_COLUMNS)), ignorenulls=True).over(epoch)))
     base_seen = F.col("base").isNotNull() & F.col("_last_del").isNull()
     new_seen = F.col("_first_new").isNotNull()
     # Values of the visible row: base row if it survives, else the epoch's first create;
     # the latest earlier update overrides name, email and country when it came after it.
-    created_at = F.when(base_seen, F.lit(0)).otherwise(F.col("_first_new.seq"))
-    upd_applies = F.col("_last_upd").isNotNull() & (F.col("_last_upd") > created_at)
+    upd_applies = F.col("_upd").isNotNull() & (base_seen | (F.col("_upd.seq") > F.col("_first_new.seq")))
 
     def edited(c):
         own = F.when(base_seen, F.col(f"base.{c}")).otherwise(F.col(f"_first_new.{c}"))
@@ -185,3 +168,55 @@ def _serve_customer_routes(req: DataFrame, summary: DataFrame) -> DataFrame:
                    F.when(found, row).otherwise(_json([F.lit("Customer not found").alias("detail")])))
             .when(is_del, deleted).otherwise(echo))
     return t.select("request_id", "route", "requested_at", status.alias("status"), body.alias("body"))
+
+
+def _edit_state(t: DataFrame) -> DataFrame:
+    """For each request, the edits of its customer id made before it: ``_last_del``
+    (the last delete), ``_upd`` (the last update with its values) and
+    ``_first_new`` (the first create since the last delete, with its values).
+
+    Prefix state is found in two levels so that one busy id is not ordered in a
+    single task: windows run per (id, request hour), and a window over one summary
+    row per hour carries in what earlier hours left behind.
+    """
+    seq = F.struct("requested_at", "request_id")
+    is_del = F.col("route") == "delete_customer"
+    is_upd = F.col("route") == "update_customer"
+    is_new = F.col("route") == "create_customer"
+    edit = F.struct(seq.alias("seq"), *EDIT_COLUMNS)
+    t = t.withColumn("_seq", seq).withColumn("_bucket", F.date_trunc("hour", "requested_at"))
+
+    local = Window.partitionBy("customer_id", "_bucket").orderBy("requested_at", "request_id")
+    before = local.rowsBetween(Window.unboundedPreceding, -1)
+    t = (t.withColumn("_l_del", F.max(F.when(is_del, F.col("_seq"))).over(before))
+         .withColumn("_l_upd", F.max(F.when(is_upd, edit)).over(before))
+         .withColumn("_l_new_any", F.min(F.when(is_new, edit)).over(before))
+         .withColumn("_l_epoch", F.sum(F.when(is_del, 1).otherwise(0)).over(
+             local.rowsBetween(Window.unboundedPreceding, 0)))
+         .withColumn("_l_epochs", F.max("_l_epoch").over(Window.partitionBy("customer_id", "_bucket"))))
+    epoch = Window.partitionBy("customer_id", "_bucket", "_l_epoch").orderBy("requested_at", "request_id")
+    t = t.withColumn("_l_new_epoch", F.min(F.when(is_new, edit)).over(
+        epoch.rowsBetween(Window.unboundedPreceding, -1)))
+
+    hours = (t.groupBy("customer_id", "_bucket")
+             .agg(F.max(F.when(is_del, F.col("_seq"))).alias("_b_del"),
+                  F.max(F.when(is_upd, edit)).alias("_b_upd"),
+                  F.min(F.when(is_new & (F.col("_l_epoch") == F.col("_l_epochs")), edit)).alias("_b_new"),
+                  (F.max("_l_epochs") > 0).alias("_b_has_del")))
+    across = Window.partitionBy("customer_id").orderBy("_bucket")
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    hours = (hours.withColumn("_c_del", F.max("_b_del").over(earlier))
+             .withColumn("_c_upd", F.max("_b_upd").over(earlier))
+             .withColumn("_epoch", F.sum(F.when(F.col("_b_has_del"), 1).otherwise(0)).over(
+                 across.rowsBetween(Window.unboundedPreceding, 0))))
+    hours = hours.withColumn("_first_in_epoch", F.min("_b_new").over(
+        Window.partitionBy("customer_id", "_epoch").orderBy("_bucket")
+        .rowsBetween(Window.unboundedPreceding, 0)))
+    hours = hours.withColumn("_c_new", F.lag("_first_in_epoch").over(across))
+
+    t = t.join(hours.select("customer_id", "_bucket", "_c_del", "_c_upd", "_c_new"),
+               ["customer_id", "_bucket"], "left")
+    return (t.withColumn("_last_del", F.coalesce("_l_del", "_c_del"))
+            .withColumn("_upd", F.coalesce("_l_upd", "_c_upd"))
+            .withColumn("_first_new", F.when(F.col("_l_del").isNotNull(), F.col("_l_new_epoch"))
+                        .otherwise(F.coalesce("_c_new", "_l_new_any"))))

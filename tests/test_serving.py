@@ -90,3 +90,39 @@ def test_requests_are_answered_in_order(spark):
     body7 = json.loads(out[7].body)
     assert out[7].status == 200 and body7["customer_name"] == "Re Born" and body7.get("total_orders") is None
     assert out[8].status == 400 and out[9].status == 404
+
+
+def test_edit_replay_matches_a_sequential_replay(spark):
+    """A busy id spread over many hours, checked against a plain in-order replay."""
+    import random
+    rnd = random.Random(11)
+    routes = ["get_customer"] * 3 + ["create_customer", "update_customer", "delete_customer"]
+    rows = []
+    for i in range(600):
+        cid = "busy" if rnd.random() < 0.6 else rnd.choice(["a", "b"])
+        rows.append((i, rnd.choice(routes), dt.datetime(2026, 2, 6, tzinfo=UTC) + dt.timedelta(minutes=rnd.randint(0, 1800)),
+                     None, cid, None, f"name{i}", f"mail{i}@example.com", "US"))
+    empty = summary(spark).limit(0)
+    out = {r.request_id: r for r in serving.serve_requests(
+        requests(spark, rows), spark.createDataFrame([], "order_id string, customer_id string, order_date date, "
+                                                         "total_order_value double, acquisition_channel string, "
+                                                         "ordered_at timestamp_ntz, customer_email string"),
+        empty).collect()}
+    state: dict[str, list[dict]] = {}
+    for rid, route, _, _, cid, _, name, mail, country in sorted(rows, key=lambda r: (r[2], r[0])):
+        live = state.setdefault(cid, [])
+        if route == "create_customer":
+            live.append({"customer_name": name, "customer_email": mail, "customer_country": country})
+        elif route == "update_customer":
+            for row in live:
+                row.update(customer_name=name, customer_email=mail, customer_country=country)
+        elif route == "delete_customer":
+            live.clear()
+        else:
+            got = out[rid]
+            if live:
+                body = json.loads(got.body)
+                assert got.status == 200 and body["customer_name"] == live[0]["customer_name"]
+                assert body["customer_email"] == live[0]["customer_email"]
+            else:
+                assert got.status == 404
