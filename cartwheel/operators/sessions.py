@@ -24,11 +24,12 @@ def session_rollup(events: DataFrame) -> DataFrame:
     Duration counts whole-second boundaries crossed: both ends are truncated to
     the second before subtracting, so 00.9 to 01.1 is one second.
 
-    The events are hash-partitioned by session once; the exact distinct event
-    count then needs no second exchange (by session and event, then by session).
+    The exact distinct event count plans in two phases: rows are first combined
+    per (session, event) map-side and shuffled on both keys, then merged per
+    session, so even a very large session is pre-aggregated and spread before it
+    reaches a single task.
     """
     return (events
-            .repartition("session_id")
             .groupBy("session_id")
             .agg(F.min("event_at").alias("session_start"),
                  F.max("event_at").alias("session_end"),
