@@ -57,9 +57,17 @@ def contract_ok(required: Sequence[str] = REQUIRED_EVENT_COLUMNS) -> F.Column:
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key: the last by ``order`` (all ascending, the greatest wins)."""
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
-    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+    """One row per key: the last by ``order`` (NULLs lose; among rows equal on
+    ``order`` the greatest row wins, so the choice is repeatable).
+
+    An aggregate, not a window: copies of one key combine map-side before the
+    shuffle, so a key with very many copies never sorts them all in one task.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    rank = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest if c not in order])
+    picked = F.max_by(F.struct(*rest), rank).alias("_row")
+    return (df.groupBy(*keys).agg(picked)
+            .select(*[F.col(k) if k in keys else F.col(f"_row.{k}").alias(k) for k in df.columns]))
 
 
 def _key_side(source: DataFrame, keys: Sequence[str], check_size: bool) -> DataFrame:
