@@ -2,8 +2,8 @@
 
 from cartwheel.functions.columns import (
     as_timestamp, as_timestamp_ntz, calendar_parts, day_diff, exact_avg, exact_sum,
-    full_name, half_up, money, to_double,
+    full_name, half_up, money, to_double, utc_wall_clock,
 )
 
 __all__ = ["as_timestamp", "as_timestamp_ntz", "calendar_parts", "day_diff", "exact_avg",
-           "exact_sum", "full_name", "half_up", "money", "to_double"]
+           "exact_sum", "full_name", "half_up", "money", "to_double", "utc_wall_clock"]

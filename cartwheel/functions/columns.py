@@ -86,6 +86,13 @@ def as_timestamp_ntz(value: dt.datetime | dt.date | str | None) -> Column:
     return F.lit(_fmt(value)).cast("timestamp_ntz")
 
 
+def utc_wall_clock(col: str | Column) -> Column:
+    """An instant (TIMESTAMP) as its UTC wall-clock time (TIMESTAMP_NTZ), whatever the
+    session time zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_c(col).cast("timestamp")), epoch)
+
+
 def as_timestamp(value: dt.datetime | dt.date | str | None) -> Column:
     """An instant (TIMESTAMP) literal read as UTC; ``None`` means now."""
     if value is None:

@@ -108,8 +108,7 @@ def source_freshness(raw: DataFrame, as_of: dt.datetime | str | None = None,
     """Age of the latest load: 'error' over a day, 'warn' over an hour, else 'pass'.
     An empty table gives NULLs and 'error'."""
     latest = F.max(F.col(col).cast("timestamp_ntz"))
-    age = (F.unix_micros(as_timestamp_ntz(as_of).cast("timestamp"))
-           - F.unix_micros(F.col("latest_loaded_at").cast("timestamp")))
+    age = F.timestamp_diff("MICROSECOND", F.col("latest_loaded_at"), as_timestamp_ntz(as_of))
     return (raw.agg(latest.alias("latest_loaded_at"))
             .withColumn("age_micros", age)
             .select("latest_loaded_at",

@@ -123,13 +123,14 @@ def hour_of_file(col: str = "source_file") -> F.Column:
 def hourly_batches(raw: DataFrame) -> DataFrame:
     """Raw rows parsed, with their landing hour (``_hour``); loaded_at and
     processed_at are the hour's end, the time the hourly run would load them.
-    Files outside an hour folder belong to no batch. The session time zone is
-    UTC, so the hour's end converts to the same instant."""
+    Files outside an hour folder belong to no batch. The hour's end is read as
+    UTC whatever the session time zone."""
     parsed = staging.typed_items(staging.parse_events_with_lineage(raw, None))
     end = F.col("_hour") + F.expr("INTERVAL 1 HOUR")
+    end_utc = F.concat(F.date_format(end, "yyyy-MM-dd HH:mm:ss"), F.lit("Z")).cast("timestamp")
     return (parsed.withColumn("_hour", hour_of_file()).filter(F.col("_hour").isNotNull())
             .withColumn("loaded_at", end)
-            .withColumn("processed_at", end.cast("timestamp")))
+            .withColumn("processed_at", end_utc))
 
 
 def replay_hourly(spark: SparkSession, raw: DataFrame, staged: DataFrame | None, days: int = 3,

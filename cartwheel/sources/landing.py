@@ -18,7 +18,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from cartwheel.functions import as_timestamp_ntz
+from cartwheel.functions import as_timestamp_ntz, utc_wall_clock
 
 # A broadcast of the per-split offsets (about 100 bytes a row) is used up to this many
 # splits; beyond it a shuffle join (still one row per split on the small side) is planned.
@@ -96,7 +96,7 @@ def with_lineage(scan: DataFrame, loaded_at: dt.datetime | str | None = None,
     splits = splits.select("source_file", "_block", "_first_id", "_offset").checkpoint(eager=True)
     if splits.count() <= MAX_BROADCAST_SPLITS:
         splits = F.broadcast(splits)
-    loaded = (F.col("_file_time").cast("timestamp_ntz") if use_file_time
+    loaded = (utc_wall_clock("_file_time") if use_file_time
               else as_timestamp_ntz(loaded_at))
     return (scan.join(splits, ["source_file", "_block"])
             .select("event_data", "source_file",
