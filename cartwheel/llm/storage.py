@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwheel.session import shared_dir
 
@@ -24,3 +25,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents table of a table folder."""
     return spark.read.parquet(f"{folder}/documents.parquet")
+
+
+#: Rows up to which a table of a few numbers per row is sent to every executor.
+SMALL_ROWS = 1_000_000
+
+
+def with_small(df: DataFrame, small: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``df`` with a table of short rows, which is broadcast only if it has at most SMALL_ROWS rows."""
+    if small.count() <= SMALL_ROWS:
+        small = F.broadcast(small)
+    return df.join(small, key, how)
