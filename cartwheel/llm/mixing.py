@@ -163,6 +163,7 @@ def _pairing(seed: int):
                     held = (row, share)
                 else:
                     out.append((*row, share))
+                    held = (other, p)
             yield _frame(out)
         if held is not None:
             yield _frame([(*held[0], held[1])])
@@ -176,7 +177,10 @@ def _snapped(p: float) -> float:
 
 def _settled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Take or leave a source's last residuals, largest first, so that their words come nearest to what they owe."""
-    rows = pd.concat([pd.DataFrame(columns=["row_id", "source", "size", "class", "bucket", "share"]), *batches])
+    held = [batch for batch in batches if len(batch)]
+    if not held:
+        return
+    rows = pd.concat(held)
     for _, group in rows.groupby("source", dropna=False, sort=False):
         sizes, rest = group["size"].to_numpy(dtype=float), float(group["size"].sum())
         owed, taken = float((group["share"] * group["size"]).sum()), []

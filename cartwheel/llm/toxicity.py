@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartwheel.llm.storage import documents
 
@@ -71,21 +72,27 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Mode
     return _classifier(fired, sizes, belief, odds, voters)
 
 
-def score(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
-    """doc_id, score (0 to 1) and predicted (1 from ``threshold`` on) of every row; null texts count as empty."""
+def score_rows(docs: DataFrame, model: Model) -> DataFrame:
+    """``docs`` with column toxicity, 0 to 1; null texts count as empty. A column of that name is replaced."""
+    docs = docs.drop("toxicity")
+    at = docs.columns.index("text")
+
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, tuple[str, ...]] = {}
         for batch in batches:
             if len(known) > 500_000:
                 known.clear()
-            scores = [model.score(text.as_py() or "", known) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())],
-                                             ["doc_id", "score"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
-        scored, f"doc_id {kind}, score double").withColumn(
-        "predicted", (F.col("score") >= threshold).cast("int"))
+            scores = [model.score(text.as_py() or "", known) for text in batch.column(at)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
+                                             [*batch.schema.names, "toxicity"])
+
+    return docs.mapInArrow(scored, StructType([*docs.schema.fields]).add("toxicity", "double"))
+
+
+def score(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
+    """doc_id, score (0 to 1) and predicted (1 from ``threshold`` on) of every row of ``docs`` (doc_id, text)."""
+    return score_rows(docs.select("doc_id", "text"), model).select(
+        "doc_id", F.col("toxicity").alias("score"), (F.col("toxicity") >= threshold).cast("int").alias("predicted"))
 
 
 def held_out(doc_id: Column) -> Column:
