@@ -2,10 +2,11 @@
 
 Every byte that lies in a string of ``length`` bytes which also starts somewhere
 else goes. Each such string holds an anchor: its smallest hashed piece, the same
-wherever the string occurs. Consecutive strings with one anchor form a run. Runs
-whose anchor occurs nowhere else are done with, runs that occur as a whole again
-go as a whole, and only the strings at the edges of copies are compared one by
-one. All hashes come from running sums over the texts.
+wherever the string occurs. Consecutive strings with one anchor form a run. What
+all strings of a run have in common is its core. A run whose core occurs nowhere
+else is done with, and a run that occurs as a whole again goes as a whole. Only
+the others, at the edges of copies, are cut into shorter runs and looked at
+again, down to single strings. All hashes come from running sums over the texts.
 """
 
 from __future__ import annotations
@@ -19,13 +20,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm.storage import documents, stored, with_small
-from cartwheel.llm.text import mixed
+from cartwheel.llm.text import mixed, slices
 
 #: Bytes of the pieces from which anchors are chosen; shorter if the strings are.
 PIECE = 64
 #: Bytes hashed together, unless one text is longer.
 BLOCK_BYTES = 1 << 18
-#: Size of the filter that tells which anchors need a comparison of single strings.
+#: Strings of a run at each level; the first holds all strings of an anchor.
+WIDTHS = (1 << 30, 20, 1)
+#: Size of the filter that tells which cores need a closer look.
 FILTER_WORDS = 1 << 18
 
 _BASE = 0xD1342543DE82EF95
@@ -68,7 +71,7 @@ def _smallest(keys: np.ndarray, width: int) -> np.ndarray:
 
 
 def _runs(texts: list[bytes], length: int) -> Iterator[tuple]:
-    """Per block: sums over its bytes, and for each run its text, offset in the text, first place, size and hashes."""
+    """Per block: sums over its bytes; and for each run its text's begin and number, first place, size and anchor."""
     piece = min(PIECE, length)
     block: list[int] = []
     size = 0
@@ -94,10 +97,7 @@ def _runs(texts: list[bytes], length: int) -> Iterator[tuple]:
             firsts, ends = change[valid[change]], ends[valid[change]]
             of = np.searchsorted(begins, firsts, "right") - 1
             places = anchors[firsts].astype(np.int64)
-            anchor = sums.hashes(places, places + piece)
-            content = mixed(sums.hashes(firsts, ends - 1 + length) + (places - firsts).astype(np.uint64))
-            yield (sums, np.array(block)[of], firsts - begins[of], firsts, ends - firsts,
-                   anchor.view(np.int64), content.view(np.int64))
+            yield sums, begins[of], np.array(block)[of], firsts, ends - firsts, places
             block, size = [], 0
 
 
@@ -120,66 +120,88 @@ def _distinct_texts(batch: pa.RecordBatch, seen: dict[int, int]) -> tuple[list[b
     return list(texts.values()), list(texts), list(counts.values())
 
 
+def _cut(sums: _Sums, length: int, width: int, firsts: np.ndarray, sizes: np.ndarray, places: np.ndarray) -> tuple:
+    """Cut runs where the distance from string to anchor passes a multiple of ``width``.
+
+    Returns the run each part comes from, its first place and size, and the hashes
+    of its core and of all it covers. A core depends on the distances alone, so it
+    is the same for all copies, however much of the run they hold.
+    """
+    farthest = (places - firsts) // width
+    counts = farthest - (places - firsts - sizes + 1) // width + 1
+    of = np.repeat(np.arange(len(firsts)), counts)
+    step = farthest[of] - (np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts))
+    place = places[of]
+    most = np.minimum((step + 1) * width - 1, length - min(PIECE, length))
+    start = np.maximum(firsts[of], place - most)
+    end = np.minimum(firsts[of] + sizes[of], place - step * width + 1)
+    core = sums.hashes(place - step * width, place - most + length)
+    content = mixed(sums.hashes(start, end - 1 + length) + (place - start).astype(np.uint64))
+    return of, start, end - start, core.view(np.int64), content.view(np.int64)
+
+
 def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     """(text_id, starts, ends): the byte ranges to remove, unmerged, of every text that has any.
 
-    Copies of a text are looked at once per task and count as often as they
-    occur. text_id is a 64-bit hash of the text's bytes.
+    Copies of a text are looked at once or twice per task and count as often as
+    they occur. text_id is a 64-bit hash of the text's bytes.
     """
     texts = docs.select(F.col("text").cast("string").alias("text")).where(f"octet_length(text) >= {length}")
-
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, int] = {}
-        for batch in batches:
-            values, ids, counts = _distinct_texts(batch, seen)
-            ids, counts = np.array(ids, dtype=np.int64), np.array(counts, dtype=np.int32)
-            for _, of, offset, _, size, anchor, content in _runs(values, length):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[of]), pa.array(offset.astype(np.int32)), pa.array(size.astype(np.int32)),
-                     pa.array(anchor), pa.array(content), pa.array(counts[of])],
-                    ["text_id", "at", "size", "anchor", "content", "n"])
-
-    runs = texts.mapInArrow(found, "text_id long, at int, size int, anchor long, content long, n int")
-    by_anchor, by_run = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content")
-    repeated = stored(runs.withColumn("everywhere", F.sum("n").over(by_anchor)).where("everywhere > 1").withColumn(
-        "alike", F.sum("n").over(by_run)).select("text_id", "at", "size", "anchor", "alike"), "repeated-runs")
-    whole = repeated.where("alike > 1").select(
-        "text_id", F.col("at").alias("start"), F.expr(f"at + size - 1 + {length}").alias("end")).distinct()
-    edges = _edges(texts, repeated.where("alike = 1").select("anchor"), length)
-    return whole.union(edges).groupBy("text_id").agg(F.collect_list("start").alias("starts"),
-                                                     F.collect_list("end").alias("ends"))
-
-
-def _edges(texts: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
-    """Ranges of single strings that occur again, among the runs of anchors whose runs differ."""
+    by_core, by_run = Window.partitionBy("core"), Window.partitionBy("core", "content")
+    ranges, filters = None, []
+    for level, width in enumerate(WIDTHS):
+        runs = texts.mapInArrow(_parts(length, filters, width),
+                                "text_id long, at int, size int, core long, content long, n int")
+        repeated = runs.withColumn("everywhere", F.sum("n").over(by_core)).where("everywhere > 1").withColumn(
+            "alike", F.sum("n").over(by_run)).select("text_id", "at", "size", "core", "alike")
+        last = level == len(WIDTHS) - 1
+        repeated = stored(repeated.where("alike > 1") if last else repeated, "repeated-runs")
+        whole = repeated.where("alike > 1").select(
+            "text_id", F.col("at").alias("start"), F.expr(f"at + size - 1 + {length}").alias("end"))
+        ranges = whole if ranges is None else ranges.union(whole)
+        if not last:
+            filters = [*filters, (width, _filter(repeated.where("alike = 1").select("core")))]
+    return ranges.distinct().groupBy("text_id").agg(F.collect_list("start").alias("starts"),
+                                                    F.collect_list("end").alias("ends"))
+
+
+def _filter(cores: DataFrame) -> np.ndarray:
+    """A bit for each core, found again by its hash. Other cores that share a bit only cost a needless look."""
     wanted = np.zeros(FILTER_WORDS, dtype=np.uint64)
-    for word, bits in anchors.groupBy(F.expr(f"anchor & {FILTER_WORDS - 1}").alias("word")).agg(
-            F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(anchor, 58) as int))"))).collect():
+    for word, bits in cores.groupBy(F.expr(f"core & {FILTER_WORDS - 1}").alias("word")).agg(
+            F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(core, 58) as int))"))).collect():
         wanted[word] = bits & ((1 << 64) - 1)
+    return wanted
+
+
+def _parts(length: int, filters: list[tuple[int, np.ndarray]], width: int):
+    """Runs of at most ``width`` strings, of those that pass every level's filter.
 
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A run that a task has met before as a whole is not cut again: what it holds is
+    known to occur, and one copy is enough to find the others' strings in it.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, int] = {}
-        met: set[int] = set()
-        for batch in batches:
-            values, ids, _ = _distinct_texts(batch, seen)
-            ids = np.array(ids, dtype=np.int64)
-            for sums, of, offset, first, size, anchor, content in _runs(values, length):
-                bits = anchor.view(np.uint64)
-                open_ = wanted[anchor & (FILTER_WORDS - 1)] >> (bits >> np.uint64(58)) & np.uint64(1) > 0
-                new = [k for k in np.flatnonzero(open_) if not (c := int(content[k])) in met and not met.add(c)]
-                if not new:
-                    continue
-                counts = size[new]
-                steps = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                starts = np.repeat(first[new], counts) + steps
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(sums.hashes(starts, starts + length).view(np.int64)),
-                     pa.array(np.repeat(ids[of[new]], counts)),
-                     pa.array((np.repeat(offset[new], counts) + steps).astype(np.int32))], ["string", "text_id", "start"])
-
-    same = Window.partitionBy("string")
-    return texts.mapInArrow(strings, "string long, text_id long, start int").distinct().withColumn(
-        "n", F.count("*").over(same)).where("n > 1").select("text_id", "start", F.expr(f"start + {length}").alias("end"))
+        met: list[set[int]] = [set() for _ in filters]
+        for batch in slices(batches):
+            values, ids, counts = _distinct_texts(batch, seen)
+            ids, counts = np.array(ids, dtype=np.int64), np.array(counts, dtype=np.int32)
+            for sums, begins, of, firsts, sizes, places in _runs(values, length):
+                for (passed, wanted), known in zip(filters, met):
+                    part, firsts, sizes, core, content = _cut(sums, length, passed, firsts, sizes, places)
+                    bit = core.view(np.uint64) >> np.uint64(58)
+                    open_ = np.flatnonzero(wanted[core & (FILTER_WORDS - 1)] >> bit & np.uint64(1))
+                    new = [k for k, c in zip(open_.tolist(), content[open_].tolist())
+                           if c not in known and not known.add(c)]
+                    firsts, sizes, part = firsts[new], sizes[new], part[new]
+                    begins, of, places = begins[part], of[part], places[part]
+                part, firsts, sizes, core, content = _cut(sums, length, width, firsts, sizes, places)
+                if len(part):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[of[part]]), pa.array((firsts - begins[part]).astype(np.int32)),
+                         pa.array(sizes.astype(np.int32)), pa.array(core), pa.array(content), pa.array(counts[of[part]])],
+                        ["text_id", "at", "size", "core", "content", "n"])
+    return run
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -194,7 +216,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
-        for batch in batches:
+        for batch in slices(batches):
             sizes, removed, kept = [], [], []
             for text, starts, ends in zip(batch.column("text").cast(pa.binary()).to_pylist(),
                                           batch.column("starts"), batch.column("ends")):
@@ -209,7 +231,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                 ["doc_id", "n_bytes", "removed", "kept"])
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             ids = [_text_id(text.as_py() or b"") for text in batch.column("text").cast(pa.binary())]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.int64())], ["doc_id", "text", "span_text"])
 

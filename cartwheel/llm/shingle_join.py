@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.graph import components
 from cartwheel.llm.storage import documents, stored
-from cartwheel.llm.text import mixed, shingle_sets
+from cartwheel.llm.text import mixed, shingle_sets, slices
 
 #: The top bits of a shingle's hash name its bucket; buckets are ordered by how many shingles they hold.
-BUCKET_BITS = 16
+BUCKET_BITS = 18
 #: Fragments of the global order in which overlaps are counted.
 FRAGMENTS = 4
 #: Candidate pairs per shared shingle row up to which all pairs are compared at once.
@@ -84,7 +84,7 @@ def _bucket_ranks(rows: DataFrame, words: int) -> np.ndarray:
     """Rank of each hash bucket by the number of shingles of all documents in it."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             found = [s >> _SHIFT for s in shingle_sets(_texts(batch), words)]
             if found:
                 counts += np.bincount(np.concatenate(found).astype(np.int64), minlength=len(counts))
@@ -114,7 +114,7 @@ def _described(words: int, percent: int, ranks: np.ndarray) -> Callable:
     """Per document its set's id and size; the first time a task meets a set, also its rarest shingles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in slices(batches):
             ids, sizes, rare = [], [], []
             for shingles in shingle_sets(_texts(batch), words):
                 n = len(shingles)
@@ -144,9 +144,9 @@ def _joined(rows: DataFrame, sets: DataFrame, words: int, percent: int, ranks: n
     n_rows = shared.count()
     roots = edges = None
     while True:
-        members = shared.withColumn("root", F.col("set_id")) if roots is None else shared.join(
+        members = shared.withColumn("root", F.col("set_id")) if roots is None else stored(shared.join(
             roots.select(F.col("node").alias("set_id"), "root"), "set_id", "left").withColumn(
-            "root", F.coalesce("root", "set_id"))
+            "root", F.coalesce("root", "set_id")), "rooted-sets")
         groups = members.groupBy("shingle", "root").count().groupBy("shingle").agg(
             F.sum("count").alias("size"), F.sum(F.expr("count * count")).alias("inner")).where("size * size > inner")
         crossing = groups.agg(F.sum(F.expr("(size * size - inner) div 2"))).first()[0] or 0
@@ -179,11 +179,23 @@ def _may_link(percent: int) -> str:
 
 
 def _all_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets from different components that can still reach the threshold.
+
+    Of a candidate pair, the rare shingles that both sets list are counted. Up to
+    the earlier end of the two lists these are all that the sets share; of the
+    rest, they can share no more than what one set has left.
+    """
     x, y = members.alias("x"), members.alias("y")
-    return x.join(y, F.expr(f"x.shingle = y.shingle and x.set_id < y.set_id and x.root <> y.root and "
-                            f"{_may_link(percent)}")).select(
+    pairs = stored(x.join(y, F.expr(
+        f"x.shingle = y.shingle and x.set_id < y.set_id and x.root <> y.root and {_may_link(percent)}")).select(
         F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"),
-        F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")).distinct()
+        F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")).distinct(), "candidates")
+    rest = f"({percent} * greatest(n_a, n_b) + 99) div 100 - 1"
+    listed = members.select("set_id", "shingle")
+    return pairs.join(listed.withColumnRenamed("set_id", "a"), "a").join(
+        listed.withColumnRenamed("set_id", "b"), ["b", "shingle"]).groupBy("a", "b", "n_a", "n_b").agg(
+        F.count("*").alias("rare")).where(
+        f"{100 + percent} * (rare + {rest}) >= {percent} * (n_a + n_b)").select("a", "b", "n_a", "n_b")
 
 
 def _central_pairs(members: DataFrame, percent: int) -> DataFrame:
@@ -209,7 +221,7 @@ def _linked(pairs: DataFrame, rows: DataFrame, words: int, percent: int, ranks:
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in slices(batches):
             out: tuple[list, list, list] = ([], [], [])
             for shingles in shingle_sets(_texts(batch), words):
                 if not len(shingles) or (set_id := _set_id(shingles)) in seen:
@@ -243,7 +255,7 @@ _CUTS = np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64((1 << 64) // FRAGME
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         shared = []
         for x, y in zip(batch.column("piece_a").to_pylist(), batch.column("piece_b").to_pylist()):
             both = np.sort(np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)]))

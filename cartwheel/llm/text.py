@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -46,6 +47,13 @@ def _scratch_for(n: int) -> list[np.ndarray]:
     return _scratch
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that only a few texts are held as Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def blocks(texts: Sequence[bytes | None]) -> Iterator[tuple[int, int]]:
     """Index ranges of consecutive texts that hold about BLOCK_BYTES together."""
     start, size = 0, 0
