@@ -44,6 +44,23 @@ def half_up(col: Column, digits: int) -> Column:
     return F.round(col.cast("decimal(38,12)"), digits).cast("double")
 
 
+def rounded_pct(part: Column, whole: Column) -> Column:
+    """``part / whole * 100`` rounded half away from zero to 2 decimals; NULL when the whole is 0 or NULL.
+
+    Whole-number division of exact decimals, so the ratio is rounded only once.
+    """
+    size = F.abs(F.nullif(whole, F.lit(0)))
+    hundredths = F.call_function("div", F.abs(part) * 20000 + size, size * 2)
+    return (F.signum(part) * F.signum(whole) * hundredths / 100).cast("double")
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from one wall-clock time to another, both without fraction, whatever the session time zone."""
+    gap = end - start
+    return sum((F.extract(F.lit(unit), gap).cast("bigint") * size
+                for unit, size in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1))), F.lit(0))
+
+
 def full_name(first: str | Column, last: str | Column) -> Column:
     """First name, a space, last name; NULL when either part is NULL."""
     return F.concat(_c(first), F.lit(" "), _c(last))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from cartwheel.functions import calendar_parts, half_up, money
+from cartwheel.functions.columns import calendar_parts, money, rounded_pct
 from cartwheel.operators.customers import fulfilled_events
 from cartwheel.operators.sessions import session_rollup
 
@@ -42,7 +42,7 @@ def calendar_columns(orders: DataFrame) -> DataFrame:
 def pct_of(part: str, whole: str):
     """``part / whole * 100`` rounded half-up to 2 decimals on exact decimals;
     NULL when the whole is 0 or NULL."""
-    return half_up(F.try_divide(money(part) * 100, F.nullif(money(whole), F.lit(0))), 2)
+    return rounded_pct(money(part), money(whole))
 
 
 def revenue_share(items: DataFrame, orders: DataFrame) -> DataFrame:

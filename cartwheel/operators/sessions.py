@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from cartwheel.functions.columns import seconds_between
+
 # Columns taken from the first row of the session where they are known.
 FIRST_KNOWN = ["customer_id", "customer_country", "acquisition_channel", "device_type",
                "order_id", "total_amount"]
@@ -17,6 +19,11 @@ def first_known(col: str) -> Column:
     return F.min_by(v, F.when(v.isNotNull(), F.struct("event_at", "event_id", v))).alias(col)
 
 
+def _whole_second(col: str) -> Column:
+    """A wall-clock time without its fraction, never read in the session's time zone."""
+    return F.timestamp_add("MICROSECOND", -(F.date_format(col, "SSSSSS").cast("int")), F.col(col))
+
+
 def session_rollup(events: DataFrame) -> DataFrame:
     """Per session: time span, distinct events, fulfilment flag (0/1) and first
     known customer, country, channel, device, order and amount.
@@ -38,7 +45,6 @@ def session_rollup(events: DataFrame) -> DataFrame:
                  .cast("int").alias("_is_order_fulfilled"),
                  *[first_known(c) for c in FIRST_KNOWN])
             .select("session_id", "session_start", "session_end",
-                    (F.unix_seconds(F.date_trunc("second", "session_end").cast("timestamp"))
-                     - F.unix_seconds(F.date_trunc("second", "session_start").cast("timestamp")))
-                    .cast("bigint").alias("session_duration_seconds"),
+                    seconds_between(_whole_second("session_start"), _whole_second("session_end"))
+                    .alias("session_duration_seconds"),
                     "total_events", "_is_order_fulfilled", *FIRST_KNOWN))

@@ -30,7 +30,8 @@ SELECT i.product_id, i.product_name, i.category, i.unit_price, i.quantity, i.lin
        f.shipping_amount AS order_shipping, f.customer_id, d.customer_email,
        d.customer_first_name || ' ' || d.customer_last_name AS customer_name, d.customer_country,
        d.customer_segment, d.customer_activity_status, f.session_id, f.acquisition_channel, f.device_type,
-       CAST(round(CAST(i.line_item_revenue AS DECIMAL(38,12)) * 100 / CAST(nullif(f.revenue, 0) AS DECIMAL(38,12)), 2) AS DOUBLE) AS pct_of_order_revenue,
+       sign(i.line_item_revenue) * sign(f.revenue) * CAST((20000 * abs(CAST(CAST(i.line_item_revenue AS DECIMAL(28,6)) * 1000000 AS HUGEINT)) + abs(CAST(CAST(f.revenue AS DECIMAL(28,6)) * 1000000 AS HUGEINT)))
+            // nullif(2 * abs(CAST(CAST(f.revenue AS DECIMAL(28,6)) * 1000000 AS HUGEINT)), 0) AS DOUBLE) / 100 AS pct_of_order_revenue,
        coalesce(d.total_orders = 1, false) AS is_first_order,
        CAST(f.ordered_at AS DATE) AS order_date, CAST(year(f.ordered_at) AS INTEGER) AS order_year,
        CAST(month(f.ordered_at) AS INTEGER) AS order_month, CAST(quarter(f.ordered_at) AS INTEGER) AS order_quarter,

@@ -44,13 +44,15 @@ def relative_path(file_path: Column, root: str) -> Column:
 def parse_line(text: Column) -> Column:
     """The line as one JSON value (VARIANT), or NULL when it is not exactly one value.
 
-    Invalid UTF-8 becomes U+FFFD first. Wrapping the line as ``[line,0]`` makes
-    the parser reject text after the first value (two documents on a line) and
-    truncated text; duplicate keys are rejected by the parser itself. A lone
+    Invalid UTF-8 becomes U+FFFD first. The line is wrapped in a list and followed
+    by its own hash, which no line can hold itself. So the parser rejects text
+    after the first value (two documents on a line), a line that closes the list
+    itself, and truncated text; duplicate keys are rejected by the parser itself. A lone
     ``null`` stays a valid (JSON null) value.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.make_valid_utf8(text), F.lit(",0]")))
-    exactly_two = (F.try_variant_get(wrapped, "$[1]", "variant").isNotNull()
+    mark = F.sha2(text, 256)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.make_valid_utf8(text), F.lit(',"'), mark, F.lit('"]')))
+    exactly_two = ((F.try_variant_get(wrapped, "$[1]", "string") == mark)
                    & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
     return F.when(exactly_two, F.variant_get(wrapped, "$[0]", "variant"))
 

@@ -29,6 +29,5 @@ def test_every_sql_oracle_has_a_plan():
 def test_matches_sql_oracle(spark, name, scale):
     folder = data_dir(scale)
     df = plan_for(name)(spark, folder)
-    tol = 0.011 if "pct_of_order_revenue" in df.columns else 1e-6
-    problems = compare_with_sql(df, folder, oracle_sql_text(name), abs_tol=tol)
+    problems = compare_with_sql(df, folder, oracle_sql_text(name))
     assert not problems, "\n".join(problems)
