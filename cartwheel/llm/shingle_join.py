@@ -7,8 +7,8 @@ shingles, so only those are exchanged to find candidate pairs. The global order
 is also cut into fragments: the overlap of a pair is counted in each fragment
 separately and summed per pair, so no task ever needs two whole sets.
 
-Equal sets are joined once and stand for all their documents. In groups of very
-many near copies, each set is first compared with the group's most central one;
+Equal sets are joined once and stand for all their documents. In groups of near
+copies, each set is first compared with the group's most central one;
 only sets that are still apart afterwards are compared with each other. Every
 pair that could link two groups is compared, so no link between groups is lost.
 """
@@ -30,7 +30,7 @@ from cartwheel.llm.text import mixed, shingle_sets, slices
 BUCKET_BITS = 18
 #: Fragments of the global order in which overlaps are counted.
 FRAGMENTS = 4
-#: Candidate pairs per shared shingle row up to which all pairs are compared at once.
+#: Open pairs per shared shingle row up to which all pairs that are still apart are compared at once.
 PAIRS_PER_ROW = 8
 #: Bits of the filter that tells which sets a comparison needs.
 FILTER_WORDS = 1 << 18
@@ -152,7 +152,7 @@ def _joined(rows: DataFrame, sets: DataFrame, words: int, percent: int, ranks: n
         crossing = groups.agg(F.sum(F.expr("(size * size - inner) div 2"))).first()[0] or 0
         if not crossing:
             break
-        all_pairs = crossing <= PAIRS_PER_ROW * n_rows
+        all_pairs = roots is not None and crossing <= PAIRS_PER_ROW * n_rows
         open_members = stored(members.join(groups.select("shingle", "size"), "shingle"), "open-sets")
         pairs = _all_pairs(open_members, percent) if all_pairs else _central_pairs(open_members, percent)
         found = stored(_linked(stored(pairs, "pairs"), rows, words, percent, ranks), "links")
