@@ -39,6 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     hourly.add_argument("--staged")
     hourly.add_argument("--raw")
     hourly.add_argument("--customers")
+    hourly.add_argument("--order-history")
     hourly.add_argument("--out", required=True)
     rebuild = sub.add_parser("rebuild")
     rebuild.add_argument("--landing", required=True)
@@ -53,7 +54,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(args.master)
     if args.command == "hourly":
-        state = {"raw": args.raw, "staged": args.staged, "customers": args.customers}
+        state = {"raw": args.raw, "staged": args.staged, "customers": args.customers,
+                 "order_history": args.order_history}
         pipeline.hourly_run(spark, args.landing, args.day, args.run_time, state, args.out).show(truncate=False)
     elif args.command == "rebuild":
         staged = spark.read.parquet(args.staged) if args.staged else None

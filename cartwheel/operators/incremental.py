@@ -64,8 +64,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     shuffle, so a key with very many copies never sorts them all in one task.
     """
     rest = [c for c in df.columns if c not in keys]
-    rank = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest if c not in order])
-    picked = F.max_by(F.struct(*rest), rank).alias("_row")
+    picked = F.max(F.struct(*order, *[c for c in rest if c not in order])).alias("_row")
     return (df.groupBy(*keys).agg(picked)
             .select(*[F.col(k) if k in keys else F.col(f"_row.{k}").alias(k) for k in df.columns]))
 
@@ -107,24 +106,37 @@ class Refresh(NamedTuple):
     quarantined: DataFrame
 
 
+def merge_events(staged: DataFrame | None, changes: DataFrame, check_size: bool = False) -> DataFrame:
+    """Merge ``changes`` (one row per event id) into the state by event id. Columns that
+    only one side has are kept: new ones are NULL on stored rows, and a replaced
+    row hands on its values of columns that the changes lack."""
+    if staged is None or set(staged.columns) == set(changes.columns):
+        return upsert(staged, changes, ["event_id"], check_size)
+    return append_new_columns(staged, changes, ["event_id"])
+
+
 def staged_batch(raw: DataFrame, run_time: dt.datetime | str | None) -> DataFrame:
     """Parse raw rows into typed staging rows, keeping their lineage columns."""
     return staging.typed_items(staging.parse_events_with_lineage(raw, run_time))
 
 
-def refresh_events(batch: DataFrame, staged: DataFrame | None, days: int = 3,
-                   check_size: bool = False) -> Refresh:
+def event_changes(batch: DataFrame, staged: DataFrame | None, days: int = 3) -> DataFrame:
+    """The rows of a parsed batch with lineage that a refresh merges: those that keep
+    the contract and pass the lookback, one per event id (the last by load time,
+    file and row). Staging columns come first, then any others of the batch, but
+    for its lineage and working columns, whose names start with an underscore."""
+    passed = lookback_filter(batch.filter(contract_ok()), staged, days)
+    added = [c for c in batch.columns if c not in (*STAGED_COLUMNS, *LINEAGE_ORDER) and not c.startswith("_")]
+    return latest_per_key(passed, ["event_id"], LINEAGE_ORDER).select(*STAGED_COLUMNS, *added)
+
+
+def refresh_events(batch: DataFrame, staged: DataFrame | None, days: int = 3) -> Refresh:
     """One incremental staging step over a parsed batch with lineage.
 
     Rows with a NULL event id, session id, event time or customer id are
-    quarantined. The rest pass the lookback, keep one row per event id (the last
-    by load time, file and row) and are merged into the state by event id.
+    quarantined; :func:`event_changes` are merged into the state by event id.
     """
-    ok = contract_ok()
-    quarantined = batch.filter(~ok)
-    passed = lookback_filter(batch.filter(ok), staged, days)
-    latest = latest_per_key(passed, ["event_id"], LINEAGE_ORDER).select(*STAGED_COLUMNS)
-    return Refresh(upsert(staged, latest, ["event_id"], check_size), quarantined)
+    return Refresh(merge_events(staged, event_changes(batch, staged, days)), batch.filter(~contract_ok()))
 
 
 def changed_customers(events: DataFrame, dim: DataFrame | None) -> DataFrame:

@@ -4,7 +4,7 @@ the scheduled hourly run and a full rebuild.
 Jobs take storage locations as arguments. Outputs are written to new folders
 (a job refuses to write over an existing path) and read back, so a job never
 reads a table it is replacing, and the written table cuts the lineage of the
-next step.
+next step. Only the raw table grows in place: each load appends its new files.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cartwheel.operators import customers, history, incremental, orders, quality, reporting, staging
 from cartwheel.operators.sessions import session_rollup
-from cartwheel.schemas import STAGED_EVENTS
+from cartwheel.schemas import ORDER_FACT_COLUMNS, REQUIRED_EVENT_COLUMNS, STAGED_COLUMNS, STAGED_EVENTS
 from cartwheel.sources import landing
 
 
@@ -28,7 +28,7 @@ class RawLoad(NamedTuple):
 
 def _read_back(spark: SparkSession, df: DataFrame, path: str | None, mode: str = "errorifexists",
                partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` (which must not exist yet) and read it back."""
+    """Write ``df`` to ``path`` (which must not exist yet, unless ``mode`` appends) and read it back."""
     if path is None:
         return df
     writer = df.write.mode(mode)
@@ -53,23 +53,28 @@ def new_landing_files(spark: SparkSession, root: str, raw: DataFrame | None) ->
 
 def load_raw_events(spark: SparkSession, root: str, raw: DataFrame | None = None,
                     run_time: dt.datetime | str | None = None, out: str | None = None,
-                    rejected_out: str | None = None, use_file_time: bool = False) -> RawLoad:
+                    rejected_out: str | None = None, use_file_time: bool = False,
+                    append: bool = False) -> RawLoad:
     """Landing files to the raw table: lineage, bad-file rejection, load-once by name.
 
     Returns the next raw state (written to ``out`` when given) and the rejected
-    files with their count of bad lines (written to ``rejected_out``).
+    files with their count of bad lines (written to ``rejected_out``). With
+    ``append``, ``out`` is where ``raw`` is stored: only the rows of new files
+    are written, and the files already there stay as they are.
     """
     paths = new_landing_files(spark, root, raw)
     if paths is not None and not paths:
         empty_rejects = spark.createDataFrame([], "source_file string, bad_lines bigint")
-        return RawLoad(_read_back(spark, raw, out), empty_rejects)
+        return RawLoad(raw if append else _read_back(spark, raw, out), empty_rejects)
     scan = landing.scan_landing(spark, root, paths)
     # Both outputs read the parsed lines: checkpoint them once instead of scanning twice.
     lineage = landing.with_lineage(scan, run_time, use_file_time=use_file_time).checkpoint()
     rejected = landing.rejected_files(lineage)
     good = landing.skip_bad_files(lineage)
-    next_raw = landing.load_new_files(raw, good)
-    written = _read_back(spark, next_raw, out)
+    if append and raw is not None:
+        written = _read_back(spark, good.select(*raw.columns), out, mode="append")
+    else:
+        written = _read_back(spark, landing.load_new_files(raw, good), out)
     rejected = _read_back(spark, rejected, rejected_out)
     return RawLoad(written, rejected)
 
@@ -86,21 +91,23 @@ class StageRun(NamedTuple):
 
 def refresh_staging(raw: DataFrame, staged: DataFrame | None, run_time: dt.datetime | str | None,
                     days: int = 3, out: str | None = None, quarantine_out: str | None = None) -> StageRun:
-    """The hourly staging job: parse, check the contract, lookback, dedupe, merge.
+    """The hourly staging job: parse, quarantine, lookback, dedupe, check the contract, merge.
 
-    The parsed batch is checked against the staging contract first: a schema
-    breach stops the job before anything is written. Rows breaching the row
-    rules are quarantined (written to ``quarantine_out``), the rest merged.
+    Rows breaching the row rules are quarantined (written to ``quarantine_out``).
+    The rows about to be merged are computed once and checked against the whole
+    staging contract: any breach stops the job before a table is written.
     """
     spark = raw.sparkSession
     batch = parse_raw(raw, run_time)
-    breaches = quality.check_contract(batch.select(*[f.name for f in STAGED_EVENTS.fields]),
-                                      STAGED_EVENTS, [], None)
-    if breaches.count() > 0:
-        raise ValueError("parsed batch does not match the staging contract")
-    step = incremental.refresh_events(batch, staged, days, check_size=out is not None)
-    quarantined = _read_back(spark, step.quarantined, quarantine_out)
-    return StageRun(_read_back(spark, step.events, out), quarantined)
+    changes = incremental.event_changes(batch, staged, days).checkpoint()
+    breaches = quality.check_contract(changes.select(*STAGED_COLUMNS), STAGED_EVENTS, REQUIRED_EVENT_COLUMNS,
+                                      "event_id").collect()
+    if breaches:
+        raise ValueError("the batch breaches the staging contract: "
+                         + ", ".join(f"{b.rule} ({b.failures})" for b in breaches))
+    quarantined = _read_back(spark, batch.filter(~incremental.contract_ok()), quarantine_out)
+    events = incremental.merge_events(staged, changes, check_size=out is not None)
+    return StageRun(_read_back(spark, events, out), quarantined)
 
 
 def reload_since(spark: SparkSession, target: DataFrame, source: DataFrame, day: dt.date | str,
@@ -273,10 +280,13 @@ def hourly_run(spark: SparkSession, root: str, day: dt.date | str, run_time, sta
 
     Waits up to ``wait_seconds`` for files of ``day`` to arrive; loads the new landing files into the raw
     table; refreshes staging (with quarantine) and the customer dimension
-    incrementally; rebuilds facts and reports; runs the data tests. ``state``
-    names the previous ``raw``, ``staged`` and ``customers`` tables (None for a
-    first run). Every output goes under ``out``. Returns the test report, with one
-    'no_files' row when nothing arrived.
+    incrementally; rebuilds facts and reports; brings the order history up to
+    date; runs the data tests. ``state`` names the previous ``raw``, ``staged``,
+    ``customers`` and ``order_history`` tables (None for a first run). New raw rows
+    are appended to the previous raw table; every other output goes under
+    ``out``. A run that failed can be repeated with the same ``run_time`` and a
+    new ``out``. Returns the test report, with one 'no_files' row when nothing
+    arrived.
     """
     if not wait_for_arrivals(spark, root, day, poke_seconds, wait_seconds):
         return spark.createDataFrame([("landing", "files_arrived", 1, "error", "no_files")],
@@ -288,12 +298,18 @@ def hourly_run(spark: SparkSession, root: str, day: dt.date | str, run_time, sta
         return spark.read.parquet(path) if path else None
 
     raw_prev, staged_prev, dim_prev = table("raw"), table("staged"), table("customers")
-    load = load_raw_events(spark, root, raw_prev, run_time, out=f"{out}/raw", rejected_out=f"{out}/rejected")
+    load = load_raw_events(spark, root, raw_prev, run_time, out=state.get("raw") or f"{out}/raw",
+                           rejected_out=f"{out}/rejected", append=raw_prev is not None)
     new_rows = load.raw.filter(F.col("loaded_at") == F.lit(str(run_time)).cast("timestamp_ntz"))
     stage = refresh_staging(new_rows, staged_prev, run_time, out=f"{out}/stg_events",
                             quarantine_out=f"{out}/quarantine")
     dim = incremental.refresh_customers(stage.events, dim_prev, run_time, run_time)
     models = build_models(stage.events, run_time, dim=dim, out=f"{out}/models")
+    versions = table("order_history")
+    if versions is None:
+        versions = spark.createDataFrame([], models.order_facts.select(*ORDER_FACT_COLUMNS).schema).withColumns(
+            {c: F.lit(None).cast("timestamp_ntz") for c in ("valid_from", "valid_to")})
+    _read_back(spark, history.snapshot_orders(versions, models.order_facts, run_time), f"{out}/order_history")
     report = quality.quality_report(stage.events, customers.purchase_history(stage.events),
                                     models.orders_wide, models.customer_summary, run_time)
     return _read_back(spark, report, f"{out}/quality_report")

@@ -9,6 +9,7 @@ shared guest account) are split.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -41,14 +42,17 @@ def build_session(master: str | None = None, app_name: str = "cartwheel",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``. When the session has none (a local test
-    run), a fresh folder is created and set, so later calls agree.
+    Read from ``spark.checkpoint.dir``. When a local session has none, a fresh
+    folder is created and set, so later calls agree; a cluster must name one,
+    since its machines do not see each other's temporary folders.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
         configured = tempfile.mkdtemp(prefix="cartwheel-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured

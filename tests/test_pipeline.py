@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartwheel.plans import pipeline
 from tests.helpers import T, event, staged
@@ -59,10 +60,65 @@ def test_hourly_run(spark, landing_root):
     assert [(r.source_file, r.bad_lines) for r in rejected] == [("raw-events/2026/02/06/11/b.json.gz", 1)]
     dim = {r.customer_id: r.total_orders for r in spark.read.parquet(f"{work}/run/models/dim_customers").collect()}
     assert dim == {"c1": 2}
+    versions = spark.read.parquet(f"{work}/run/order_history").collect()
+    assert sorted((r.order_id, r.valid_from, r.valid_to) for r in versions) == [
+        ("o1", T(2026, 2, 5, 9), None), ("o9", T(2026, 2, 6, 10, 5), None)]
     empty = pipeline.hourly_run(spark, landing_root, "2026-03-01", "2026-03-02 00:00:00", state, f"{work}/none")
     assert [r.status for r in empty.collect()] == ["no_files"]
 
 
+def _raw_files(path):
+    return {name: os.stat(os.path.join(path, name)).st_mtime_ns for name in os.listdir(path) if name.startswith("part-")}
+
+
+def test_later_loads_append_only_new_files(spark):
+    root, work = tempfile.mkdtemp(prefix="pipeline-append-"), tempfile.mkdtemp(prefix="pipeline-raw-")
+
+    def land(hour, event_id):
+        folder = f"{root}/raw-events/2026/02/06/{hour}"
+        os.makedirs(folder)
+        with gzip.open(f"{folder}/{event_id}.json.gz", "wb") as f:
+            f.write(_doc(event_id, "s1", f"2026-02-06T{hour}:00:00Z", "product_view", "c1"))
+
+    def load(raw, run_time):
+        return pipeline.load_raw_events(spark, root, raw, run_time, out=f"{work}/raw", append=raw is not None).raw
+
+    land("10", "n1")
+    raw = load(None, "2026-02-06 11:00:00")
+    before = _raw_files(f"{work}/raw")
+    land("11", "n2")
+    raw = load(raw, "2026-02-06 12:00:00")
+    after = _raw_files(f"{work}/raw")
+    assert before.items() < after.items()
+    rows = sorted((r.source_file[-10:], str(r.loaded_at)) for r in raw.collect())
+    assert rows == [("n1.json.gz", "2026-02-06 11:00:00"), ("n2.json.gz", "2026-02-06 12:00:00")]
+    assert load(raw, "2026-02-06 13:00:00").count() == 2 and _raw_files(f"{work}/raw") == after
+
+
+def test_contract_breach_stops_the_staging_write(spark, landing_root, monkeypatch):
+    work = tempfile.mkdtemp(prefix="pipeline-breach-")
+    raw = pipeline.load_raw_events(spark, landing_root, None, "2026-02-07 00:00:00", out=f"{work}/raw").raw
+    parse = pipeline.parse_raw
+    monkeypatch.setattr(pipeline, "parse_raw", lambda *a: parse(*a).withColumn("session_id", F.lit(None).cast("string")))
+    monkeypatch.setattr(pipeline.incremental, "contract_ok", lambda: F.lit(True))  # nothing is quarantined
+    with pytest.raises(ValueError, match=r"not_null:session_id \(2\)"):
+        pipeline.refresh_staging(raw, None, "2026-02-07 00:00:00", out=f"{work}/stg", quarantine_out=f"{work}/held")
+    assert os.listdir(work) == ["raw"]
+
+
+def test_new_column_survives_a_refresh(spark, landing_root, monkeypatch):
+    raw = pipeline.load_raw_events(spark, landing_root, None, "2026-02-07 00:00:00").raw
+    old = staged(spark, [event("e1", "s1", T(2026, 2, 5, 9), "product_view", "c1"),
+                         event("n1", "s1", T(2026, 2, 5, 9), "product_view", "c1")])
+    parse = pipeline.parse_raw
+    monkeypatch.setattr(pipeline, "parse_raw", lambda *a: parse(*a).withColumn("promo_code", F.lit("P1")))
+    first = pipeline.refresh_staging(raw, old, "2026-02-07 00:00:00").events
+    assert {r.event_id: r.promo_code for r in first.collect()} == {"e1": None, "n1": "P1", "n2": "P1"}
+    monkeypatch.setattr(pipeline, "parse_raw", parse)
+    again = pipeline.refresh_staging(raw, first, "2026-02-07 00:00:00").events
+    assert {r.event_id: r.promo_code for r in again.collect()} == {"e1": None, "n1": "P1", "n2": "P1"}
+
+
 def test_full_rebuild_and_reload(spark, landing_root):
     work = tempfile.mkdtemp(prefix="pipeline-rebuild-")
     raw = pipeline.load_raw_events(spark, landing_root, None, "2026-02-07 00:00:00", out=f"{work}/raw").raw
