@@ -232,3 +232,29 @@ def first_vs_repeat_buyers(flagged: DataFrame) -> DataFrame:
                             F.when(F.col("is_true_first_order"), "first").otherwise("repeat")
                             .alias("buyer_type"))
             .agg(F.count_distinct("order_id").alias("orders"), exact_sum("revenue").alias("revenue")))
+
+
+def product_recommendations(items: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` products per customer that buyers of the customer's products also bought.
+
+    Two products are as similar as the number of customers with both, over the square
+    root of the product of their buyer counts. A product's score is its summed
+    similarity to all that the customer has bought. Scores that agree to nine
+    decimals are ties, which go to the smaller product id.
+    """
+    bought = items.select("customer_id", "product_id").dropna().distinct()
+    buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+    both = (bought.join(bought.withColumnRenamed("product_id", "other"), "customer_id")
+            .filter(F.col("product_id") < F.col("other"))
+            .groupBy("product_id", "other").agg(F.count(F.lit(1)).alias("customers")))
+    one_way = (both.join(buyers, "product_id")
+               .join(buyers.select(F.col("product_id").alias("other"), F.col("buyers").alias("others")), "other")
+               .select("product_id", "other", (F.col("customers") / F.sqrt(F.col("buyers") * F.col("others")))
+                       .cast("decimal(28,18)").alias("similarity")))
+    similar = one_way.union(one_way.select("other", "product_id", "similarity"))
+    scores = (bought.join(similar, "product_id")
+              .groupBy("customer_id", F.col("other").alias("product_id")).agg(F.sum("similarity").alias("score"))
+              .join(bought, ["customer_id", "product_id"], "left_anti"))
+    best = Window.partitionBy("customer_id").orderBy(F.round("score", 9).desc(), "product_id")
+    return (scores.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
+            .select("customer_id", "rank", "product_id", F.col("score").cast("double").alias("score")))

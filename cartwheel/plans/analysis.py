@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import insights, orders, sessions, staging
+from cartwheel.operators import attribution, insights, orders, sessions, staging
 from cartwheel.plans import warehouse
 from cartwheel.plans.warehouse import AS_OF, staged
+from cartwheel.sources import landing
+from cartwheel.sources.tables import read_table
 
 
 def true_first_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,3 +74,17 @@ def revenue_by_segment_channel_month(spark: SparkSession, folder: str, as_of: st
 def first_vs_repeat_buyers(spark: SparkSession, folder: str) -> DataFrame:
     return insights.first_vs_repeat_buyers(
         insights.true_first_order(orders.order_facts(staged(spark, folder))))
+
+
+def channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    events = staged(spark, folder)
+    return attribution.channel_attribution(events, sessions.session_rollup(events))
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    items = staging.flatten_order_items(staged(spark, folder))
+    return insights.product_recommendations(items.filter("event_type = 'order_fulfilled'"))
+
+
+def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.redelivered_files(read_table(spark, folder, "event_lines"))

@@ -64,7 +64,7 @@ def load_raw_events(spark: SparkSession, root: str, raw: DataFrame | None = None
     """
     paths = new_landing_files(spark, root, raw)
     if paths is not None and not paths:
-        empty_rejects = spark.createDataFrame([], "source_file string, bad_lines bigint")
+        empty_rejects = spark.createDataFrame([], "source_file string, total_lines bigint, bad_lines bigint, first_bad_row bigint")
         return RawLoad(raw if append else _read_back(spark, raw, out), empty_rejects)
     scan = landing.scan_landing(spark, root, paths)
     # Both outputs read the parsed lines: checkpoint them once instead of scanning twice.

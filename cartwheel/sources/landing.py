@@ -19,6 +19,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from cartwheel.functions import as_timestamp_ntz, utc_wall_clock
+from cartwheel.sources.tables import stored
 
 # A broadcast of the per-split offsets (about 100 bytes a row) is used up to this many
 # splits; beyond it a shuffle join (still one row per split on the small side) is planned.
@@ -107,12 +108,67 @@ def with_lineage(scan: DataFrame, loaded_at: dt.datetime | str | None = None,
 
 
 def rejected_files(lineage: DataFrame) -> DataFrame:
-    """Files with at least one line that is not exactly one JSON value, with the count."""
+    """Files with at least one line that is not exactly one JSON value: their non-blank
+    lines, how many of them are bad, and the row number of the first bad one."""
+    bad = F.col("event_data").isNull()
     return (lineage.groupBy("source_file")
-            .agg(F.count_if(F.col("event_data").isNull()).alias("bad_lines"))
+            .agg(F.count(F.lit(1)).alias("total_lines"), F.count_if(bad).alias("bad_lines"),
+                 F.min(F.when(bad, F.col("file_row_number"))).alias("first_bad_row"))
             .filter(F.col("bad_lines") > 0))
 
 
+def redelivered_files(lines: DataFrame) -> DataFrame:
+    """Files that hold the same lines in the same order as a file that landed earlier.
+
+    ``lines`` has source_file, line_no, body and landed_at, blank lines included;
+    repeated rows count once. Files are compared by a digest of their lines' digests,
+    so no text is shuffled. The load knows files by name only and takes the events
+    of such a file in again.
+    """
+    files = (lines.select("source_file", "landed_at", F.struct("line_no", F.sha2("body", 256).alias("digest")).alias("line"))
+             .groupBy("source_file")
+             .agg(F.max("landed_at").alias("landed_at"), F.array_sort(F.collect_set("line")).alias("all"))
+             .select("source_file", "landed_at", F.size("all").cast("bigint").alias("lines"),
+                     F.sha2(F.array_join("all.digest", ""), 256).alias("content")))
+    originals = files.groupBy("content").agg(F.min_by("source_file", F.struct("landed_at", "source_file"))
+                                             .alias("original_file"))
+    return (files.join(originals, "content").filter(F.col("source_file") != F.col("original_file"))
+            .select("source_file", "landed_at", "original_file", "lines"))
+
+
+def payload_fields(raw: DataFrame, landed: DataFrame) -> DataFrame:
+    """Every path and value type inside the raw documents, with the number of documents
+    that have it and the first landing time of their files.
+
+    Paths are object keys joined by dots, with ``[]`` for the elements of an array.
+    ``landed`` has source_file and landed_at. The documents are opened one level at a
+    time, as deep as the deepest one goes.
+    """
+    spark = raw.sparkSession
+    row = ["source_file", "file_row_number"]
+    level = raw.select(*row, F.lit("").alias("path"), F.col("event_data").alias("value"))
+    found = None
+    while True:
+        inner = (level.filter(F.schema_of_variant("value").rlike("^(OBJECT|ARRAY)"))
+                 .lateralJoin(spark.tvf.variant_explode(F.col("value").outer()).toDF("_pos", "_key", "_value"))
+                 .select(*row, F.when(F.col("_key").isNull(), F.concat("path", F.lit("[]")))
+                         .when(F.col("path") == "", F.col("_key"))
+                         .otherwise(F.concat_ws(".", "path", "_key")).alias("path"), F.col("_value").alias("value")))
+        level = stored(inner, "payload-level")
+        if level.isEmpty():
+            break
+        kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+        name = (F.when(kind == "VOID", "null").when(kind.isin("OBJECT", "ARRAY", "STRING", "BOOLEAN"), F.lower(kind))
+                .otherwise("number"))
+        per_file = (level.select(*row, "path", name.alias("value_type")).distinct()
+                    .groupBy("source_file", "path", "value_type").agg(F.count(F.lit(1)).alias("n")))
+        found = per_file if found is None else found.union(per_file)
+    if found is None:
+        return spark.createDataFrame([], "path string, value_type string, documents bigint, first_landed_at timestamp")
+    return (found.join(landed, "source_file", "left").groupBy("path", "value_type")
+            .agg(F.sum("n").alias("documents"), F.min("landed_at").alias("first_landed_at")))
+
+
 def skip_bad_files(lineage: DataFrame) -> DataFrame:
     """All rows of files whose every line parsed; any unparseable line rejects its
     whole file. Kept rows are unchanged."""
