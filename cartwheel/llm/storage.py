@@ -1,26 +1,10 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""Reading and joining the tables of the corpus tools."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.session import shared_dir
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet to a new path in the shared folder and read it back.
-
-    Later steps start from the written files, so they neither repeat the work
-    before them nor depend on the executors that did it.
-    """
-    spark = df.sparkSession
-    path = f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents table of a table folder."""
