@@ -177,7 +177,7 @@ def states_by_day(spark: SparkSession, raw: DataFrame, staged: DataFrame | None,
     replay = incremental.replay_batches(staged, batches, lookback_days)
     changes = replay.changes
     if work is not None and replay.exact:
-        changes = _read_back(spark, changes, f"{work}/changes", partition_by=["_hour"])
+        changes = _read_back(spark, changes, f"{work}/changes")
     for day in days:
         end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
         if replay.exact:
