@@ -130,6 +130,15 @@ def test_lines_keep_the_first_of_each_group(spark, no_docs):
                    3: "\nx", 4: None, 5: "", 6: ""}
 
 
+def test_lines_are_compared_up_to_their_end(spark):
+    # made-up addresses and sentences: pairs that begin alike and go on differently
+    texts = ["https://example.org/a/first-story", "https://example.org/b/other-page",
+             "今天的天气非常好我们一起去公园散步然后回家吃饭", "今天的天气非常好我们一起去公园散步不过忽然下起了大雨所以没有去成",
+             "aimenttion èoivi des.", "aimenttion èoivi queoueau."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()} == dict(enumerate(texts))
+
+
 def test_quality_counts_and_verdict(spark, docs, rows):
     good = [(1000 + k, _prose(random.Random(k), 60)) for k in range(60)]
     junk = [(2000 + k, " ".join(w + "$$$" for w in _prose(random.Random(k), 60).split())) for k in range(60)]
