@@ -139,6 +139,12 @@ def test_lines_are_compared_up_to_their_end(spark):
     assert {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()} == dict(enumerate(texts))
 
 
+def test_lines_with_one_changed_letter_are_copies(spark):
+    line = "please read the terms of use before you continue to the next page of this site"
+    docs = spark.createDataFrame([(1, line), (2, line.replace("use", "uze"))], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()} == {1: line, 2: ""}
+
+
 def test_quality_counts_and_verdict(spark, docs, rows):
     good = [(1000 + k, _prose(random.Random(k), 60)) for k in range(60)]
     junk = [(2000 + k, " ".join(w + "$$$" for w in _prose(random.Random(k), 60).split())) for k in range(60)]
