@@ -145,6 +145,17 @@ def test_lines_with_one_changed_letter_are_copies(spark):
     assert {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()} == {1: line, 2: ""}
 
 
+def test_copies_are_found_among_many_looser_variants(spark):
+    # made-up lines: one template with many fillings, each filling twice with one letter changed
+    rng = random.Random(5)
+    template = _prose(rng, 40)
+    fillings = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(36)) for _ in range(150)]
+    texts = [f"{template} {filling}{end}" for end in "xy" for filling in fillings]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}
+    assert got == {k: text if k < 150 else "" for k, text in enumerate(texts)}
+
+
 def test_quality_counts_and_verdict(spark, docs, rows):
     good = [(1000 + k, _prose(random.Random(k), 60)) for k in range(60)]
     junk = [(2000 + k, " ".join(w + "$$$" for w in _prose(random.Random(k), 60).split())) for k in range(60)]
