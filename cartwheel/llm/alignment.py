@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
+from itertools import chain
 from functools import cached_property
 
 import numpy as np
@@ -34,51 +36,16 @@ from cartwheel.sources.tables import stored
 
 #: Pairs whose counts are sent to every executor at once. More are looked up in several passes over the documents.
 TABLE_PAIRS = 4_000_000
-#: Pairs held at a time while one text is aligned, or while a task gathers those of its texts.
-BLOCK_PAIRS = 4_000_000
-#: Texts with more characters go to the encoder that takes white space of any length.
-LONG_TEXT = 500_000
+#: Pairs that a task gathers from its texts before it hands their counts on.
+GATHERED_PAIRS = 4_000_000
+#: Characters of the different words that a task remembers before it starts afresh.
+REMEMBERED = 4_000_000
+#: Words with more characters go to the encoder that takes white space of any length.
+LONG_WORD = 500_000
 
 _NUMBERS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-
-
-class Aligned:
-    """One text in both vocabularies: token ids, and the group that each token lies in."""
-
-    def __init__(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray):
-        cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
-        self.a, self.b = a, b
-        self.group_a, self.group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
-        self.n_groups = len(cuts)
-        self.in_a = np.bincount(self.group_a, minlength=len(cuts))
-        self.in_b = np.bincount(self.group_b, minlength=len(cuts))
-
-    def links(self, size_b: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs a * size_b + b of linked tokens, and how many links each one stands for, block by block."""
-        a, group_a, times_a = self.a, self.group_a, np.ones(len(self.a), dtype=np.int64)
-        b, in_b, times_b = self.b, self.in_b, np.ones(len(self.b), dtype=np.int64)
-        if (self.in_a * in_b).max(initial=0) > 1024:  # a long group holds few different tokens
-            group_a, a, times_a = _tallied(self.group_a, a)
-            group_b, b, times_b = _tallied(self.group_b, b)
-            in_b = np.bincount(group_b, minlength=self.n_groups)
-        first_b = np.cumsum(in_b) - in_b
-        partners = in_b[group_a]
-        total = np.cumsum(partners)
-        start = 0
-        while start < len(a):
-            done = total[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(total, done + BLOCK_PAIRS, "right")))
-            n = partners[start:stop]
-            left = np.repeat(np.arange(start, stop), n)
-            right = np.arange(len(left)) - np.repeat(np.cumsum(n) - n - first_b[group_a[start:stop]], n)
-            yield a[left].astype(np.int64) * size_b + b[right], times_a[left] * times_b[right]
-            start = stop
-
-
-def _tallied(groups: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different ids of each group, and how often each occurs there."""
-    found, times = np.unique(groups.astype(np.int64) << 32 | ids, return_counts=True)
-    return found >> 32, found & 0xFFFFFFFF, times
+_BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
+_WIDE_SPACE = re.compile(r"\s ")
 
 
 class Tokenizers:
@@ -93,15 +60,16 @@ class Tokenizers:
         self._byte_path = byte_path
         self._fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self._pieces = sentencepiece.SentencePieceProcessor(model_file=piece_path)
-        self.size_a, self.size_b = max(ranks.values(), default=0) + 1, self._pieces.get_piece_size()
-        self._bytes_a = [b""] * self.size_a
+        self.size_b = self._pieces.get_piece_size()
+        self.size_a = max(ranks.values(), default=0) + 1
+        self.length_a = np.zeros(self.size_a, dtype=np.int64)
         for token, k in ranks.items():
-            self._bytes_a[k] = token
+            self.length_a[k] = len(token)
+        pieces = [self._pieces.id_to_piece(k) for k in range(self.size_b)]
         self._bytes_b = [bytes([int(piece[3:5], 16)]) if self._pieces.is_byte(k) else piece.replace("▁", " ").encode()
-                         for k, piece in ((k, self._pieces.id_to_piece(k)) for k in range(self.size_b))]
-        self._length_a, self._length_b = (np.array([*map(len, t)], dtype=np.int64) for t in (self._bytes_a, self._bytes_b))
-        ids = [*range(self.size_a), *range(self.size_b)]
-        self._written = [f",{k}" for k in ids] + [f"{';' if at < self.size_a else '|'}{k}" for at, k in enumerate(ids)]
+                         for k, piece in enumerate(pieces)]
+        self.length_b = np.array([*map(len, self._bytes_b)], dtype=np.int64)
+        self._separable = not any(re.search("[^▁]▁", piece) for piece in pieces)
 
     @cached_property
     def _robust(self) -> Tokenizer:
@@ -111,30 +79,34 @@ class Tokenizers:
         tokenizer.encode_special_tokens = True
         return tokenizer
 
-    def aligned(self, text: str | None) -> Aligned | None:
-        """The text's tokens and groups; None if it is empty or a vocabulary doesn't give back its bytes."""
-        if not text:
-            return None
-        spaced = f" {text}"
-        a = self._fast.encode_ordinary(spaced) if len(text) <= LONG_TEXT else self._robust.encode(
-            spaced, add_special_tokens=False).ids
-        b, content = self._pieces.encode(text, num_threads=1), spaced.encode()
-        if (b"".join(map(self._bytes_a.__getitem__, a)) != content
-                or b"".join(map(self._bytes_b.__getitem__, b)) != content):
-            return None
-        a, b = np.array(a), np.array(b)
-        return Aligned(a, b, np.cumsum(self._length_a[a]), np.cumsum(self._length_b[b]))
-
-    def groups(self, found: Aligned) -> str:
-        """All groups in order, as a1,a2|b1;a3|b2,b3 in decimal ids."""
-        size = self.size_a + self.size_b
-        before_a, before_b = np.cumsum(found.in_a), np.cumsum(found.in_b) - found.in_b
-        codes = np.empty(len(found.a) + len(found.b), dtype=np.int64)
-        for ids, groups, others, offset in ((found.a, found.group_a, before_b, 0),
-                                            (found.b, found.group_b, before_a, self.size_a)):
-            leads = np.diff(groups, prepend=-1) > 0
-            codes[np.arange(len(ids)) + others[groups]] = ids + offset + size * leads
-        return "".join(map(self._written.__getitem__, codes.tolist()))[1:]
+    def words(self, text: str) -> list[str]:
+        """The text cut before spaces that no token of either side reaches across; each word is without its first space."""
+        if not self._separable:
+            return [text]
+        if text[:1] != " " and not _WIDE_SPACE.search(text):
+            return text.split(" ")
+        return [word[1:] for word in _BEFORE_SPACE.split(f" {text}")]
+
+    def in_pieces(self, words: list[str]) -> Iterator[list[int] | None]:
+        """Ids of each word in vocabulary b, the space before it included; None if they don't give back its bytes."""
+        for word, ids in zip(words, self._pieces.encode(words, num_threads=1)):
+            ids = ids if word else [self._pieces.piece_to_id("▁")]
+            yield ids if b"".join(map(self._bytes_b.__getitem__, ids)) == f" {word}".encode() else None
+
+    def in_bytes(self, words: list[str]) -> np.ndarray:
+        """Ids of all words in vocabulary a, one after another, each with the space before it."""
+        ids, joined = [], []
+        for word in [*words, None]:
+            if word and len(word) <= LONG_WORD and not word[-1].isspace():
+                joined.append(word)
+                continue
+            if joined:
+                ids += self._fast.encode_ordinary(f" {' '.join(joined)}")
+                joined = []
+            if word is not None:
+                ids += self._robust.encode(f" {word}", add_special_tokens=False).ids if len(
+                    word) > LONG_WORD else self._fast.encode_ordinary(f" {word}")
+        return np.array(ids, dtype=np.int64)
 
 
 _loaded: dict[tuple[str, str], Tokenizers] = {}
@@ -147,6 +119,107 @@ def tokenizers(byte_path: str, piece_path: str) -> Tokenizers:
     return _loaded[byte_path, piece_path]
 
 
+class Words:
+    """The different words that a task has met, each aligned once.
+
+    Tokens and groups end wherever a word does, so a text's alignment is that of
+    its words, one after another. New words are aligned together, as one text.
+    """
+
+    def __init__(self, both: Tokenizers, written: bool = False):
+        self._both, self._written = both, written
+        self._code: dict[str, int] = {}
+        self._size = 0
+        #: Tokens of a and b, groups and links of each word; -1 if its tokens don't give back its bytes.
+        self.numbers = np.zeros((0, 4), dtype=np.int64)
+        #: Linked pairs a * size_b + b of all words in order, how many links each stands for, and where a word's begin.
+        self.pairs, self.times, self.starts = (np.zeros(n, dtype=np.int64) for n in (0, 0, 1))
+        #: The groups of each word as text, if they are asked for.
+        self.groups: list[str] = []
+        ids = [*range(both.size_a), *range(both.size_b)]
+        self._signs = [sign + str(k) for sign in (",", ";", "\n") for k in ids] if written else []
+        for at in range(both.size_a, len(ids)) if written else ():
+            self._signs[len(ids) + at] = f"|{ids[at]}"
+
+    def codes(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The words of all texts as places in this table, and how many each text has.
+
+        An empty text has none, nor has one that doesn't come back from its tokens.
+        """
+        if self._size > REMEMBERED:
+            self.__init__(self._both, self._written)
+        words = [self._both.words(text) if text else [] for text in texts]
+        self._learn([*set().union(*words).difference(self._code)])
+        codes = np.fromiter(map(self._code.__getitem__, chain.from_iterable(words)), np.int64)
+        sizes = np.array([*map(len, words)], dtype=np.int64)
+        owner = np.repeat(np.arange(len(texts)), sizes)
+        broken = np.zeros(len(texts), dtype=bool)
+        broken[owner[self.numbers[codes, 0] < 0]] = True
+        return codes[~broken[owner]], np.where(broken, 0, sizes)
+
+    def _learn(self, new: list[str]) -> None:
+        pieces = dict(zip(new, self._both.in_pieces(new)))
+        good = [word for word, ids in pieces.items() if ids is not None]
+        for word in [*good, *(word for word, ids in pieces.items() if ids is None)]:
+            self._code[word] = len(self._code)
+            self._size += len(word)
+        a, b = self._both.in_bytes(good), np.fromiter(chain.from_iterable(pieces[word] for word in good), np.int64)
+        ends_a, ends_b = np.cumsum(self._both.length_a[a]), np.cumsum(self._both.length_b[b])
+        cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
+        in_a, in_b = np.bincount(group_a, minlength=len(cuts)), np.bincount(group_b, minlength=len(cuts))
+        word = np.searchsorted(np.cumsum([len(w.encode()) + 1 for w in good]), cuts)
+        numbers = np.full((len(new), 4), -1, dtype=np.int64)
+        for k, values in enumerate((in_a, in_b, np.ones(len(cuts), dtype=np.int64), in_a * in_b)):
+            numbers[:len(good), k] = 0
+            np.add.at(numbers[:, k], word, values)
+        groups, pairs, times = _linked(a, b, group_a, group_b, in_a, in_b, self._both.size_b)
+        self.numbers = np.concatenate([self.numbers, numbers])
+        self.pairs, self.times = np.concatenate([self.pairs, pairs]), np.concatenate([self.times, times])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.bincount(word[groups], minlength=len(new)))])
+        if self._written:
+            self.groups += self._texts(a, b, group_a, group_b, in_a, in_b, word) + [""] * (len(new) - len(good))
+
+    def _texts(self, a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, in_a: np.ndarray,
+               in_b: np.ndarray, word: np.ndarray) -> list[str]:
+        """The groups of each word as a1,a2|b1;a3|b2,b3 in decimal ids."""
+        if not len(a):
+            return []
+        size = self._both.size_a + self._both.size_b
+        codes = np.empty(len(a) + len(b), dtype=np.int64)
+        opens = np.where(np.diff(word, prepend=-1) > 0, 2, 1)  # of groups: 2 for the first of a word
+        leads_a, leads_b = np.diff(group_a, prepend=-1) > 0, np.diff(group_b, prepend=-1) > 0
+        codes[np.arange(len(a)) + (np.cumsum(in_b) - in_b)[group_a]] = a + size * leads_a * opens[group_a]
+        codes[np.arange(len(b)) + np.cumsum(in_a)[group_b]] = b + self._both.size_a + size * leads_b
+        return "".join(map(self._signs.__getitem__, codes.tolist()))[1:].split("\n")
+
+    def links(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``pairs`` of all pairs of these words, and the index of the word that each belongs to."""
+        sizes = self.starts[codes + 1] - self.starts[codes]
+        owner = np.repeat(np.arange(len(codes)), sizes)
+        return np.arange(len(owner)) + (self.starts[codes] - np.cumsum(sizes) + sizes)[owner], owner
+
+
+def _linked(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray,
+            size_b: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Groups, pairs of linked ids, and how many links each pair stands for; in the order of the groups."""
+    times_a, times_b = np.ones(len(a), dtype=np.int64), np.ones(len(b), dtype=np.int64)
+    if (in_a * in_b).max(initial=0) > 1024:  # a long group holds few different tokens
+        group_a, a, times_a = _tallied(group_a, a)
+        group_b, b, times_b = _tallied(group_b, b)
+        in_b = np.bincount(group_b, minlength=len(in_b))
+    partners = in_b[group_a]
+    left = np.repeat(np.arange(len(a)), partners)
+    right = np.arange(len(left)) - (np.cumsum(partners) - partners - (np.cumsum(in_b) - in_b)[group_a])[left]
+    return group_a[left], a[left] * size_b + b[right], times_a[left] * times_b[right]
+
+
+def _tallied(groups: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different ids of each group, and how often each occurs there."""
+    found, times = np.unique(groups << 32 | ids, return_counts=True)
+    return found >> 32, found & 0xFFFFFFFF, times
+
+
 class PairHash:
     """A minimal perfect hash of distinct numbers, with the numbers kept in its order.
 
@@ -208,8 +281,8 @@ def align(docs: DataFrame, byte_path: str | None = None, piece_path: str | None
     over all links; and groups, the ids of every group as text. The strings of
     special tokens are plain text. Null and empty texts, and those whose bytes a
     vocabulary doesn't give back, have zeros and an empty ``groups``. Repeated
-    rows count as documents of their own. A text is aligned as a whole, in
-    blocks of links, so a very long one needs memory for its tokens only.
+    rows count as documents of their own. A very long text needs memory for its
+    tokens and its different pairs.
     """
     paths = (byte_path or default_paths()[0], piece_path or default_paths()[1])
     size_b = tokenizers(*paths).size_b
@@ -219,7 +292,7 @@ def align(docs: DataFrame, byte_path: str | None = None, piece_path: str | None
     passes = _ranges(pairs, size_b, table_pairs)
     for k, (low, high) in enumerate(passes):
         table = _table(pairs.where((F.col("pair") >= low * size_b) & (F.col("pair") < high * size_b)), size_b)
-        rows = _looked_up(rows, table, paths, last=k == len(passes) - 1)
+        rows = _looked_up(rows, table, paths, size_b, last=k == len(passes) - 1)
         if k < len(passes) - 1:
             rows = stored(rows, "aligned")
     return rows
@@ -228,16 +301,17 @@ def align(docs: DataFrame, byte_path: str | None = None, piece_path: str | None
 def pair_counts(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     """(pair, n): documents that hold a linked pair of ids, as far as one task has counted them; a pair can have several rows."""
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both, found, size = tokenizers(byte_path, piece_path), [], 0
+        both = tokenizers(byte_path, piece_path)
+        words, every, found, size = Words(both), both.size_a * both.size_b, [], 0
         for batch in slices(batches):
-            for text in batch.column("text"):
-                if aligned := both.aligned(text.as_py()):
-                    own = [np.unique(pairs) for pairs, _ in aligned.links(both.size_b)]
-                    found.append(own[0] if len(own) == 1 else np.unique(np.concatenate(own)))
-                    size += len(found[-1])
-                if size > BLOCK_PAIRS:
-                    yield tallied(found)
-                    found, size = [], 0
+            codes, sizes = words.codes(batch.column("text").to_pylist())
+            own = np.unique(np.repeat(np.arange(len(sizes)), sizes) << 32 | codes)  # of each text, its different words
+            at, owner = words.links(own & 0xFFFFFFFF)
+            found.append(np.unique((own >> 32)[owner] * every + words.pairs[at]) % every)
+            size += len(found[-1])
+            if size > GATHERED_PAIRS:
+                yield tallied(found)
+                found, size = [], 0
         if found:
             yield tallied(found)
 
@@ -294,31 +368,36 @@ def _table(pairs: DataFrame, size_b: int) -> tuple[PairHash, np.ndarray, np.ndar
 
 
 def _looked_up(rows: DataFrame, table: tuple[PairHash, np.ndarray, np.ndarray], paths: tuple[str, str],
-               last: bool) -> DataFrame:
+               size_b: int, last: bool) -> DataFrame:
     """Add what the table's pairs tell about each text; the last pass replaces the text by its groups."""
     sent = rows.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both, (hashed, counts, best) = tokenizers(*paths), sent.value
+        hashed, counts, best = sent.value
+        words = Words(tokenizers(*paths), written=last)
         for batch in slices(batches):
-            numbers, groups = [], []
-            earlier = zip(batch.column("n_best").to_pylist(), batch.column("count_sum").to_pylist())
-            for text, (n_best, count_sum) in zip(batch.column("text"), earlier):
-                found = both.aligned(text.as_py())
-                groups.append(both.groups(found) if found and last else "")
-                if not found:
-                    numbers.append((0,) * len(_NUMBERS))
-                    continue
-                for pairs, times in found.links(both.size_b):
-                    slots = hashed.slots(pairs)
-                    pairs, times, own = pairs[slots >= 0], times[slots >= 0], counts[slots[slots >= 0]]
-                    n_best += int(times[own == best[pairs // both.size_b]].sum())
-                    count_sum += int((times * own).sum())
-                numbers.append((len(found.a), len(found.b), found.n_groups, int((found.in_a * found.in_b).sum()), n_best,
-                                count_sum))
-            columns = np.array(numbers, dtype=np.int64).reshape(-1, len(_NUMBERS)).T
-            text = pa.array(groups, pa.string()) if last else batch.column("text")
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), text, *map(pa.array, columns)],
+            codes, sizes = words.codes(batch.column("text").to_pylist())
+            met, own = np.unique(codes, return_inverse=True)
+            at, owner = words.links(met)
+            slots = hashed.slots(words.pairs[at])
+            at, owner, n = at[slots >= 0], owner[slots >= 0], counts[slots[slots >= 0]]
+            usual = n == best[words.pairs[at] // size_b]
+            totals = np.zeros((len(codes) + 1, len(_NUMBERS)), dtype=np.int64)
+            totals[1:, :4] = words.numbers[codes]
+            for k, values in ((4, words.times[at] * usual), (5, words.times[at] * n)):
+                sums = np.zeros(len(met), dtype=np.int64)
+                np.add.at(sums, owner, values)
+                totals[1:, k] = sums[own]
+            ends = np.cumsum(sizes)
+            totals = np.cumsum(totals, axis=0)
+            totals = totals[ends] - totals[ends - sizes]
+            for k in (4, 5):
+                totals[:, k] += batch.column(_NUMBERS[k]).to_numpy()
+            text = batch.column("text")
+            if last:
+                signs = [*map(words.groups.__getitem__, codes.tolist())]
+                text = pa.array([";".join(signs[end - n:end]) for end, n in zip(ends, sizes)], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), text, *map(pa.array, totals.T)],
                                              ["doc_id", "groups" if last else "text", *_NUMBERS])
 
     schema = StructType(rows.schema.fields[:1]).add("groups" if last else "text", "string")

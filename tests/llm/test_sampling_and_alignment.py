@@ -21,7 +21,7 @@ SCHEMA = "doc_id long, text string, able string, n_a int, groups int"
 TEXTS = ["The cat sat on the mat; THE CAT sat!" * 3, "über Änderungen, naïve_café 42 times" * 2, "日本語の文章です。" * 9, None, "",
          " \n\t ", "a" * 700, " " * 300 + "x" + "\n" * 40, "<|endoftext|> and </s><s>", "▁under▁score", "😀👍🏽 ok \x00\x1c",
          "one two three four five six seven eight nine ten " * 4, "one two three four five six seven eight nine ten " * 4,
-         "　wide　space", "word " * 3000, "ﬁne ligature ½"]
+         "　wide　space", "word " * 3000, "ﬁne ligature ½", " led by  spaces \n and ended by two  ", "tab\t a\n b \x1f c"]
 
 
 @pytest.fixture(scope="module")
@@ -106,9 +106,8 @@ def _plain_alignment(rows):
     return found
 
 
-@pytest.mark.parametrize("table_pairs, block_pairs", [(alignment.TABLE_PAIRS, alignment.BLOCK_PAIRS), (60, 50)])
-def test_alignment_matches_a_walk_over_the_bytes(monkeypatch, docs, rows, table_pairs, block_pairs):
-    monkeypatch.setattr(alignment, "BLOCK_PAIRS", block_pairs)
+@pytest.mark.parametrize("table_pairs", [alignment.TABLE_PAIRS, 60])
+def test_alignment_matches_a_walk_over_the_bytes(docs, rows, table_pairs):
     plain = _plain_alignment(rows)
     links = [[(a, b) for left, right in groups for a in left for b in right] for groups in plain]
     counts = Counter(pair for own in links for pair in set(own))
@@ -131,8 +130,9 @@ def test_alignment_of_nothing(docs):
 
 def test_white_space_of_any_length_is_encoded():
     both = alignment.tokenizers(*alignment.default_paths())
-    found = both.aligned(" " * 1_200_000 + "x")
-    assert found.b is not None and sum(both._length_a[found.a]) == 1_200_002
+    text = " " * 1_200_000 + "x"
+    words = alignment.Words(both)
+    assert words.codes([text, None])[1].tolist() == [1, 0] and words.numbers[0, 0] > 1
 
 
 def test_hash_is_perfect_and_minimal():
