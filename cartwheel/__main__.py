@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     hourly.add_argument("--day", required=True)
     hourly.add_argument("--run-time", required=True)
     hourly.add_argument("--staged")
+    hourly.add_argument("--staged-table", help="catalogue table laid out by event date, refreshed in place")
     hourly.add_argument("--raw")
     hourly.add_argument("--customers")
     hourly.add_argument("--order-history")
@@ -56,7 +57,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "hourly":
         state = {"raw": args.raw, "staged": args.staged, "customers": args.customers,
                  "order_history": args.order_history}
-        pipeline.hourly_run(spark, args.landing, args.day, args.run_time, state, args.out).show(truncate=False)
+        pipeline.hourly_run(spark, args.landing, args.day, args.run_time, state, args.out,
+                            staged_table=args.staged_table).show(truncate=False)
     elif args.command == "rebuild":
         staged = spark.read.parquet(args.staged) if args.staged else None
         raw = pipeline.load_raw_events(spark, args.landing, None, args.as_of, out=f"{args.out}/raw",

@@ -76,6 +76,11 @@ def _key_side(source: DataFrame, keys: Sequence[str], check_size: bool) -> DataF
     return side
 
 
+def matched(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Target rows whose key occurs in ``source``."""
+    return target.join(_key_side(source, keys, check_size=True), list(keys), "left_semi")
+
+
 def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str],
            check_size: bool = False) -> DataFrame:
     """Matched target rows (all copies of a key) are replaced by the source rows, new

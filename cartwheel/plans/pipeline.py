@@ -4,7 +4,9 @@ the scheduled hourly run and a full rebuild.
 Jobs take storage locations as arguments. Outputs are written to new folders
 (a job refuses to write over an existing path) and read back, so a job never
 reads a table it is replacing, and the written table cuts the lineage of the
-next step. Only the raw table grows in place: each load appends its new files.
+next step. Two tables change in place: each load appends its new files to the raw
+table, and a staging table of the catalogue has only the dates replaced that a
+refresh touches.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cartwheel.operators import customers, history, incremental, orders, quality, reporting, staging
 from cartwheel.operators.sessions import session_rollup
 from cartwheel.schemas import ORDER_FACT_COLUMNS, REQUIRED_EVENT_COLUMNS, STAGED_COLUMNS, STAGED_EVENTS
-from cartwheel.sources import landing
+from cartwheel.sources import dated, landing
 
 
 class RawLoad(NamedTuple):
@@ -89,35 +91,61 @@ class StageRun(NamedTuple):
     quarantined: DataFrame
 
 
+def _checked_changes(batch: DataFrame, staged: DataFrame | None, days: int) -> DataFrame:
+    """The rows of ``batch`` to merge, computed once; a breach of the staging contract stops the job."""
+    changes = incremental.event_changes(batch, staged, days).checkpoint()
+    breaches = quality.check_contract(changes.select(*STAGED_COLUMNS), STAGED_EVENTS, REQUIRED_EVENT_COLUMNS,
+                                      "event_id").collect()
+    if breaches:
+        raise ValueError("the batch breaches the staging contract: "
+                         + ", ".join(f"{b.rule} ({b.failures})" for b in breaches))
+    return changes
+
+
 def refresh_staging(raw: DataFrame, staged: DataFrame | None, run_time: dt.datetime | str | None,
                     days: int = 3, out: str | None = None, quarantine_out: str | None = None) -> StageRun:
     """The hourly staging job: parse, quarantine, lookback, dedupe, check the contract, merge.
 
     Rows breaching the row rules are quarantined (written to ``quarantine_out``).
     The rows about to be merged are computed once and checked against the whole
-    staging contract: any breach stops the job before a table is written.
+    staging contract: any breach stops the job before a table is written. The
+    whole next state is written to ``out``; :func:`refresh_staged_table` writes
+    only what changes.
     """
-    spark = raw.sparkSession
     batch = parse_raw(raw, run_time)
-    changes = incremental.event_changes(batch, staged, days).checkpoint()
-    breaches = quality.check_contract(changes.select(*STAGED_COLUMNS), STAGED_EVENTS, REQUIRED_EVENT_COLUMNS,
-                                      "event_id").collect()
-    if breaches:
-        raise ValueError("the batch breaches the staging contract: "
-                         + ", ".join(f"{b.rule} ({b.failures})" for b in breaches))
-    quarantined = _read_back(spark, batch.filter(~incremental.contract_ok()), quarantine_out)
+    changes = _checked_changes(batch, staged, days)
+    quarantined = _read_back(raw.sparkSession, batch.filter(~incremental.contract_ok()), quarantine_out)
     events = incremental.merge_events(staged, changes, check_size=out is not None)
-    return StageRun(_read_back(spark, events, out), quarantined)
+    return StageRun(_read_back(raw.sparkSession, events, out), quarantined)
 
 
-def reload_since(spark: SparkSession, target: DataFrame, source: DataFrame, day: dt.date | str,
-                 out: str) -> DataFrame:
-    """Reload every row dated on or after ``day`` from ``source``: the next table is
-    written to ``out`` laid out by ``event_date``, so the reloaded slice occupies
-    its own date partitions and later reads of a day prune the rest."""
-    nxt = (incremental.load_since(target, source, day).withColumn("event_date", F.to_date("event_at"))
-           .repartitionByRange("event_date", "event_id"))
-    return _read_back(spark, nxt, out, partition_by=["event_date"]).select(*target.columns)
+def refresh_staged_table(raw: DataFrame, name: str, run_time: dt.datetime | str | None, days: int = 3,
+                         quarantine_out: str | None = None) -> StageRun:
+    """:func:`refresh_staging` on the catalogue table ``name``, which is laid out by event date.
+
+    Only the dates of merged rows, and of the stored rows that they replace, are
+    written. To find these dates, just the ids of the stored rows are read.
+    Running it again on the same input gives the same table.
+    """
+    spark, table = raw.sparkSession, raw.sparkSession.table(name)
+    latest = max((d for d in dated.held_dates(spark, name) if d), default=None)
+    batch = parse_raw(raw, run_time)
+    changes = _checked_changes(batch, table.where(dated.on_dates([latest])).drop(dated.DATE), days)
+    quarantined = _read_back(spark, batch.filter(~incremental.contract_ok()), quarantine_out)
+    replaced = incremental.matched(table.select("event_id", "event_at"), changes, ["event_id"])
+    dates = {*dated.dates_of(changes), *dated.dates_of(replaced)}
+    stored = table.where(dated.on_dates(dates)).drop(dated.DATE)
+    events = dated.replace_dates(spark, name, incremental.merge_events(stored, changes, check_size=True), dates)
+    return StageRun(events.drop(dated.DATE), quarantined)
+
+
+def reload_since(spark: SparkSession, name: str, source: DataFrame, day: dt.date | str) -> DataFrame:
+    """Let ``source`` be all that the catalogue table ``name`` holds from ``day`` on. Earlier dates
+    keep their files; rows without a time go, and come from neither side."""
+    since = dt.date.fromisoformat(str(day)[:10])
+    rows = source.filter(F.to_date("event_at") >= F.lit(since))
+    replaced = {d for d in dated.held_dates(spark, name) if d is None or d >= since}
+    return dated.replace_dates(spark, name, rows, replaced.union(dated.dates_of(rows))).drop(dated.DATE)
 
 
 def hour_of_file(col: str = "source_file") -> F.Column:
@@ -275,7 +303,8 @@ def wait_for_arrivals(spark: SparkSession, root: str, day: dt.date | str, poke_s
 
 
 def hourly_run(spark: SparkSession, root: str, day: dt.date | str, run_time, state: dict[str, str | None],
-               out: str, wait_seconds: float = 0, poke_seconds: float = 3600) -> DataFrame:
+               out: str, wait_seconds: float = 0, poke_seconds: float = 3600,
+               staged_table: str | None = None) -> DataFrame:
     """The scheduled hourly job.
 
     Waits up to ``wait_seconds`` for files of ``day`` to arrive; loads the new landing files into the raw
@@ -283,8 +312,9 @@ def hourly_run(spark: SparkSession, root: str, day: dt.date | str, run_time, sta
     incrementally; rebuilds facts and reports; brings the order history up to
     date; runs the data tests. ``state`` names the previous ``raw``, ``staged``,
     ``customers`` and ``order_history`` tables (None for a first run). New raw rows
-    are appended to the previous raw table; every other output goes under
-    ``out``. A run that failed can be repeated with the same ``run_time`` and a
+    are appended to the previous raw table. ``staged_table`` names a catalogue table
+    laid out by event date, which takes the place of the previous ``staged`` and is
+    refreshed in place; every other output goes under ``out``. A run that failed can be repeated with the same ``run_time`` and a
     new ``out``. Returns the test report, with one 'no_files' row when nothing
     arrived.
     """
@@ -301,8 +331,11 @@ def hourly_run(spark: SparkSession, root: str, day: dt.date | str, run_time, sta
     load = load_raw_events(spark, root, raw_prev, run_time, out=state.get("raw") or f"{out}/raw",
                            rejected_out=f"{out}/rejected", append=raw_prev is not None)
     new_rows = load.raw.filter(F.col("loaded_at") == F.lit(str(run_time)).cast("timestamp_ntz"))
-    stage = refresh_staging(new_rows, staged_prev, run_time, out=f"{out}/stg_events",
-                            quarantine_out=f"{out}/quarantine")
+    if staged_table:
+        stage = refresh_staged_table(new_rows, staged_table, run_time, quarantine_out=f"{out}/quarantine")
+    else:
+        stage = refresh_staging(new_rows, staged_prev, run_time, out=f"{out}/stg_events",
+                                quarantine_out=f"{out}/quarantine")
     dim = incremental.refresh_customers(stage.events, dim_prev, run_time, run_time)
     models = build_models(stage.events, run_time, dim=dim, out=f"{out}/models")
     versions = table("order_history")

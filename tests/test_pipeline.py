@@ -6,11 +6,13 @@ import gzip
 import json
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.plans import pipeline
+from cartwheel.sources import dated
 from tests.helpers import T, event, staged
 
 
@@ -128,7 +130,30 @@ def test_full_rebuild_and_reload(spark, landing_root):
     old = staged(spark, [event("e1", "s1", T(2026, 1, 31, 9), "product_view", "c1"),
                          event("e2", "s1", T(2026, 2, 6, 9), "product_view", "c1")])
     batch = pipeline.parse_raw(raw, "2026-02-07 00:00:00").drop("source_file", "file_row_number", "loaded_at")
-    out = pipeline.reload_since(spark, old, batch, "2026-02-01", f"{work}/reload")
-    assert sorted(r.event_id for r in out.collect()) == ["e1", "n1", "n2"]
-    with pytest.raises(Exception):
-        pipeline.reload_since(spark, old, batch, "2026-02-01", f"{work}/reload")
+    name = f"stg_{uuid.uuid4().hex}"
+    table = dated.create_dated(old, name)
+    kept = [f for f in table.inputFiles() if "2026-01-31" in f]
+    for _ in range(2):
+        out = pipeline.reload_since(spark, name, batch, "2026-02-01")
+        assert sorted(r.event_id for r in out.collect()) == ["e1", "n1", "n2"]
+    assert [f for f in spark.table(name).inputFiles() if "2026-01-31" in f] == kept
+    assert sorted(r.event_id for r in pipeline.reload_since(spark, name, batch.limit(0), "2026-02-01").collect()) == ["e1"]
+    spark.sql(f"DROP TABLE {name}")
+
+
+def test_refresh_writes_only_the_dates_it_touches(spark, landing_root):
+    raw = pipeline.load_raw_events(spark, landing_root, None, "2026-02-07 00:00:00").raw
+    old = staged(spark, [event("e1", "s1", T(2026, 2, 3, 9), "product_view", "c1"),
+                         event("n1", "s1", T(2026, 2, 4, 9), "product_view", "c1"),  # sent again, two days later
+                         event("e2", "s1", T(2026, 2, 5, 9), "product_view", "c1")])
+    whole = pipeline.refresh_staging(raw, old, "2026-02-07 00:00:00").events
+    name = f"stg_{uuid.uuid4().hex}"
+    before = set(dated.create_dated(old, name).inputFiles())
+    for _ in range(2):
+        step = pipeline.refresh_staged_table(raw, name, "2026-02-07 00:00:00")
+        assert sorted(map(str, step.events.collect())) == sorted(map(str, whole.collect()))
+        assert step.quarantined.count() == 0
+    after = set(spark.table(name).inputFiles())
+    assert sorted(f.split("event_date=")[1][:10] for f in before & after) == ["2026-02-03", "2026-02-05"]
+    assert sorted(f.split("event_date=")[1][:10] for f in after - before) == ["2026-02-06"]
+    spark.sql(f"DROP TABLE {name}")
