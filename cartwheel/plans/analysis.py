@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import attribution, insights, orders, sessions, staging
+from cartwheel.operators import attribution, insights, orders, repeat_orders, sessions, staging
 from cartwheel.plans import warehouse
 from cartwheel.plans.warehouse import AS_OF, staged
+from cartwheel.session import shared_dir
 from cartwheel.sources import landing
 from cartwheel.sources.tables import read_table
 
@@ -88,3 +93,11 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
     return landing.redelivered_files(read_table(spark, folder, "event_lines"))
+
+
+def repeat_purchase_scores(spark: SparkSession, folder: str, cut: dt.datetime = dt.datetime(2026, 1, 1)) -> DataFrame:
+    """Who is likely to order again within 30 days of the cut, beside who did. The fitted model is saved in the shared folder."""
+    events = read_table(spark, folder, "staged_events")
+    path = f"{shared_dir(spark).rstrip('/')}/reorder-model-{uuid.uuid4().hex}"
+    repeat_orders.fit_reorders(events, cut).save(path)
+    return repeat_orders.reorder_scores(events, cut, PipelineModel.load(path))

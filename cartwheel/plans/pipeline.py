@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cartwheel.operators import customers, history, incremental, orders, quality, reporting, staging
+from cartwheel.operators import customers, erasure, history, incremental, orders, quality, reporting, staging
 from cartwheel.operators.sessions import session_rollup
 from cartwheel.schemas import ORDER_FACT_COLUMNS, REQUIRED_EVENT_COLUMNS, STAGED_COLUMNS, STAGED_EVENTS
 from cartwheel.sources import dated, landing
@@ -40,8 +40,9 @@ def _read_back(spark: SparkSession, df: DataFrame, path: str | None, mode: str =
     return spark.read.parquet(path)
 
 
-def new_landing_files(spark: SparkSession, root: str, raw: DataFrame | None) -> list[str] | None:
-    """Paths of landing files whose name the raw table does not hold (None: all files).
+def new_landing_files(spark: SparkSession, root: str, raw: DataFrame | None,
+                      emptied: DataFrame | None = None) -> list[str] | None:
+    """Paths of landing files whose name neither the raw table nor ``emptied`` holds (None: all files).
 
     The listing is compared with loaded names before any file is opened, so a run
     reads only what arrived since the last one."""
@@ -49,6 +50,8 @@ def new_landing_files(spark: SparkSession, root: str, raw: DataFrame | None) ->
         return None
     listing = landing.list_landing_files(spark, root).select(F.col("path").alias("source_file"))
     loaded = raw.select("source_file").filter(F.col("source_file").isNotNull()).distinct()
+    if emptied is not None:
+        loaded = loaded.union(emptied.select("source_file"))
     fresh = listing.join(loaded, "source_file", "left_anti")
     return [f"{root.rstrip('/')}/{r.source_file}" for r in fresh.toLocalIterator()]
 
@@ -56,15 +59,16 @@ def new_landing_files(spark: SparkSession, root: str, raw: DataFrame | None) ->
 def load_raw_events(spark: SparkSession, root: str, raw: DataFrame | None = None,
                     run_time: dt.datetime | str | None = None, out: str | None = None,
                     rejected_out: str | None = None, use_file_time: bool = False,
-                    append: bool = False) -> RawLoad:
+                    append: bool = False, emptied: DataFrame | None = None) -> RawLoad:
     """Landing files to the raw table: lineage, bad-file rejection, load-once by name.
 
     Returns the next raw state (written to ``out`` when given) and the rejected
     files with their count of bad lines (written to ``rejected_out``). With
     ``append``, ``out`` is where ``raw`` is stored: only the rows of new files
-    are written, and the files already there stay as they are.
+    are written, and the files already there stay as they are. ``emptied`` names
+    files (source_file) that were loaded once and have since lost all their rows.
     """
-    paths = new_landing_files(spark, root, raw)
+    paths = new_landing_files(spark, root, raw, emptied)
     if paths is not None and not paths:
         empty_rejects = spark.createDataFrame([], "source_file string, total_lines bigint, bad_lines bigint, first_bad_row bigint")
         return RawLoad(raw if append else _read_back(spark, raw, out), empty_rejects)
@@ -346,3 +350,71 @@ def hourly_run(spark: SparkSession, root: str, day: dt.date | str, run_time, sta
     report = quality.quality_report(stage.events, customers.purchase_history(stage.events),
                                     models.orders_wide, models.customer_summary, run_time)
     return _read_back(spark, report, f"{out}/quality_report")
+
+
+class Erasure(NamedTuple):
+    raw: DataFrame
+    events: DataFrame
+    order_history: DataFrame
+    receipt: DataFrame
+
+
+def erase_customers(spark: SparkSession, requested: DataFrame, raw: DataFrame, staged_table: str,
+                    order_history: DataFrame, out: str) -> Erasure:
+    """Remove all rows of the ``requested`` customers (customer_id) from every stored layer.
+
+    The raw table and the order history are written anew under ``out``; in the
+    catalogue table ``staged_table``, only the dates that hold such rows are replaced.
+    The receipt has the rows removed per customer and table and is written first, so
+    a run that stops half-way has told what it was about to remove. Raw files that
+    lose all their rows are listed in ``out``/emptied_files: give them to
+    :func:`load_raw_events`, or the next load would take them in again.
+    """
+    requested = _read_back(spark, requested.select("customer_id").distinct(), f"{out}/requested")
+    table = spark.table(staged_table)
+    layers = {"raw_events": erasure.Stored(raw, erasure.raw_customer()),
+              "stg_events": erasure.Stored(table, F.col("customer_id")),
+              "order_snapshot": erasure.Stored(order_history, F.col("customer_id"))}
+    receipt = _read_back(spark, erasure.rows_of_customers(layers, requested), f"{out}/receipt")
+    kept = _read_back(spark, erasure.without_customers(layers["raw_events"], requested), f"{out}/raw")
+    files = raw.select("source_file").distinct().join(kept.select("source_file").distinct(), "source_file", "left_anti")
+    _read_back(spark, files, f"{out}/emptied_files")
+    dates = dated.dates_of(incremental.matched(table.select("customer_id", "event_at"), requested, ["customer_id"]))
+    if dates:
+        part = layers["stg_events"]._replace(rows=table.where(dated.on_dates(dates)))
+        table = dated.replace_dates(spark, staged_table, erasure.without_customers(part, requested), dates)
+    versions = _read_back(spark, erasure.without_customers(layers["order_snapshot"], requested), f"{out}/order_history")
+    return Erasure(kept, table.drop(dated.DATE), versions, receipt)
+
+
+def landing_reconciliation(spark: SparkSession, root: str, staged: DataFrame, run_time: dt.datetime | str,
+                           days: int = 3, out: str | None = None) -> DataFrame:
+    """What became of every landing line when all files are loaded and merged into ``staged``.
+
+    One row per file: its lines, and how many of them are blank; stand in a file
+    that the load rejects; lack a required value (invalid); come too late for
+    the lookback; give way to another line of the same event (superseded); replace a
+    staged event (updated); or are new (inserted). The seven add up to the lines.
+    """
+    text = spark.read.option("recursiveFileLookup", "true").text(root)
+    every = text.groupBy(landing.relative_path(F.col("_metadata.file_path"), landing.root_path(spark, root)).alias(
+        "source_file")).agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("value").rlike(r"^\s*$")).alias("blank"))
+    lineage = landing.with_lineage(landing.scan_landing(spark, root), run_time).checkpoint()
+    rejected = landing.rejected_files(lineage).select("source_file", F.col("total_lines").alias("rejected"))
+    batch = parse_raw(landing.skip_bad_files(lineage), run_time).select(
+        "source_file", "file_row_number", "loaded_at", *REQUIRED_EVENT_COLUMNS)
+    passed = incremental.lookback_filter(batch.filter(incremental.contract_ok()), staged, days)
+    valid = batch.groupBy("source_file").agg(F.count_if(~incremental.contract_ok()).alias("invalid"),
+                                             F.count_if(incremental.contract_ok()).alias("_valid"))
+    in_time = passed.groupBy("source_file").agg(F.count(F.lit(1)).alias("_passed"))
+    merged = incremental.latest_per_key(passed.select("event_id", *incremental.LINEAGE_ORDER), ["event_id"],
+                                        incremental.LINEAGE_ORDER)
+    known = staged.select("event_id", F.lit(True).alias("_known")).distinct()
+    kept = merged.join(known, "event_id", "left").groupBy("source_file").agg(
+        F.count_if(F.col("_known").isNotNull()).alias("updated"), F.count_if(F.col("_known").isNull()).alias("inserted"))
+    for part in (rejected, valid, in_time, kept):
+        every = every.join(part, "source_file", "left")
+    every = every.na.fill(0)
+    return _read_back(spark, every.select(
+        "source_file", "lines", "blank", "rejected", "invalid", (F.col("_valid") - F.col("_passed")).alias("late"),
+        (F.col("_passed") - F.col("updated") - F.col("inserted")).alias("superseded"), "updated", "inserted"), out)
