@@ -41,15 +41,19 @@ def _read_back(spark: SparkSession, df: DataFrame, path: str | None, mode: str =
 
 
 def new_landing_files(spark: SparkSession, root: str, raw: DataFrame | None,
-                      emptied: DataFrame | None = None) -> list[str] | None:
-    """Paths of landing files whose name neither the raw table nor ``emptied`` holds (None: all files).
+                      emptied: DataFrame | None = None, day: dt.date | None = None) -> list[str] | None:
+    """Paths of landing files, of one day if ``day`` is given, whose name neither the
+    raw table nor ``emptied`` holds (None: all files).
 
     The listing is compared with loaded names before any file is opened, so a run
     reads only what arrived since the last one."""
-    if raw is None:
+    if raw is None and day is None:
         return None
     listing = landing.list_landing_files(spark, root).select(F.col("path").alias("source_file"))
-    loaded = raw.select("source_file").filter(F.col("source_file").isNotNull()).distinct()
+    if day is not None:
+        listing = listing.filter(F.col("source_file").contains(f"raw-events/{day:%Y/%m/%d}/"))
+    loaded = listing.limit(0) if raw is None else raw.select("source_file").filter(
+        F.col("source_file").isNotNull()).distinct()
     if emptied is not None:
         loaded = loaded.union(emptied.select("source_file"))
     fresh = listing.join(loaded, "source_file", "left_anti")
@@ -59,7 +63,8 @@ def new_landing_files(spark: SparkSession, root: str, raw: DataFrame | None,
 def load_raw_events(spark: SparkSession, root: str, raw: DataFrame | None = None,
                     run_time: dt.datetime | str | None = None, out: str | None = None,
                     rejected_out: str | None = None, use_file_time: bool = False,
-                    append: bool = False, emptied: DataFrame | None = None) -> RawLoad:
+                    append: bool = False, emptied: DataFrame | None = None,
+                    day: dt.date | None = None) -> RawLoad:
     """Landing files to the raw table: lineage, bad-file rejection, load-once by name.
 
     Returns the next raw state (written to ``out`` when given) and the rejected
@@ -67,9 +72,10 @@ def load_raw_events(spark: SparkSession, root: str, raw: DataFrame | None = None
     ``append``, ``out`` is where ``raw`` is stored: only the rows of new files
     are written, and the files already there stay as they are. ``emptied`` names
     files (source_file) that were loaded once and have since lost all their rows.
+    ``day`` leaves the files of all other days for later.
     """
-    paths = new_landing_files(spark, root, raw, emptied)
-    if paths is not None and not paths:
+    paths = new_landing_files(spark, root, raw, emptied, day)
+    if raw is not None and not paths:
         empty_rejects = spark.createDataFrame([], "source_file string, total_lines bigint, bad_lines bigint, first_bad_row bigint")
         return RawLoad(raw if append else _read_back(spark, raw, out), empty_rejects)
     scan = landing.scan_landing(spark, root, paths)
@@ -93,6 +99,9 @@ def parse_raw(raw: DataFrame, run_time: dt.datetime | str | None) -> DataFrame:
 class StageRun(NamedTuple):
     events: DataFrame
     quarantined: DataFrame
+    #: Event ids that the refresh added, and earlier ones that it replaced, where they are counted.
+    new_keys: int | None = None
+    changed_keys: int | None = None
 
 
 def _checked_changes(batch: DataFrame, staged: DataFrame | None, days: int) -> DataFrame:
@@ -136,11 +145,13 @@ def refresh_staged_table(raw: DataFrame, name: str, run_time: dt.datetime | str
     batch = parse_raw(raw, run_time)
     changes = _checked_changes(batch, table.where(dated.on_dates([latest])).drop(dated.DATE), days)
     quarantined = _read_back(spark, batch.filter(~incremental.contract_ok()), quarantine_out)
-    replaced = incremental.matched(table.select("event_id", "event_at"), changes, ["event_id"])
+    replaced = incremental.matched(table.select("event_id", "event_at"), changes, ["event_id"]).checkpoint()
+    known = replaced.select("event_id").distinct().count()
+    new = changes.count() - known
     dates = {*dated.dates_of(changes), *dated.dates_of(replaced)}
     stored = table.where(dated.on_dates(dates)).drop(dated.DATE)
     events = dated.replace_dates(spark, name, incremental.merge_events(stored, changes, check_size=True), dates)
-    return StageRun(events.drop(dated.DATE), quarantined)
+    return StageRun(events.drop(dated.DATE), quarantined, new, known)
 
 
 def reload_since(spark: SparkSession, name: str, source: DataFrame, day: dt.date | str) -> DataFrame:
