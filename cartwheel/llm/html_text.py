@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,10 @@ SILENT = frozenset("script style noscript template head title svg math iframe ob
 BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog dir div dl dt fieldset "
                    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre "
                    "search section summary table tbody td tfoot th thead tr ul".split())
+#: Elements that may stand in a page's head; any other starts the body, as the head's end tag may be left out.
+HEAD = frozenset("base bgsound link meta noscript script style template title".split())
+#: Elements of other languages, which a slash in the start tag ends at once.
+FOREIGN = frozenset(("svg", "math"))
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that another element of the same kind ends.
@@ -42,6 +47,8 @@ BOILERPLATE_NAMES = frozenset(
     "navigation newsletter notice notices outbrain pager pagination popup promo promoted promotion recommended "
     "related replies respond search share sharing sidebar signup social sponsor sponsored subscribe taboola toolbar "
     "widget".split())
+#: Words that turn a name into a setting of the whole page, as in comments-enabled or header-fixed.
+SETTINGS = frozenset("disabled enabled fixed has no off on open sticky visible with without".split())
 NAMED = -900
 #: Evidence of a block itself: a start value, per word up to a limit, and for text that is all links.
 PLAIN, PER_WORD, MOST_WORDS, ALL_LINKS = -60, 8, 30, -400
@@ -68,11 +75,14 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, int, int]] = []  # element, its number, evidence of it and all around it
+        # element, its number, evidence of it and all around it, and the part of that which an article inside outweighs
+        self._open: list[tuple[str, int, int, int]] = []
         self._count = self._silent = self._links = 0
         self._fresh = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self._silent and tag not in HEAD:
+            self._end_head()
         if tag in BLOCKS:
             self._fresh = True
         if tag in VOID:
@@ -85,18 +95,29 @@ class _Page(HTMLParser):
                     self._close(k)
                 if k >= len(self._open) or self._open[k][0] in BLOCKS:
                     break
-        evidence = (self._open[-1][2] if self._open else 0) + CONTAINERS.get(tag, 0)
-        if tag not in ("html", "body", "article", "main"):
-            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-            if names and not BOILERPLATE_NAMES.isdisjoint(_NAME.findall(names.lower())):
-                evidence += NAMED
+        evidence, weak = self._open[-1][2:] if self._open else (0, 0)
+        evidence += CONTAINERS.get(tag, 0)
+        if tag in ("article", "main"):
+            evidence, weak = evidence - weak, 0
+        elif tag not in ("html", "body"):
+            names = [v for k, v in attrs if v and k in ("class", "id", "role")]
+            named, loosely = _named(names) if names else (False, False)
+            evidence += NAMED * named
+            weak += NAMED * (named and loosely)
         self._count += 1
-        self._open.append((tag, self._count, evidence))
+        self._open.append((tag, self._count, evidence, weak))
         self._silent += tag in SILENT
         self._links += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in FOREIGN:
+            self.handle_endtag(tag)
+
+    def _end_head(self) -> None:
+        """The head is over as soon as it directly holds anything that belongs to the body."""
+        if self._open and self._open[-1][0] == "head":
+            self._close(len(self._open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -107,19 +128,21 @@ class _Page(HTMLParser):
                 break
 
     def _close(self, k: int) -> None:
-        for tag, _, _ in self._open[k:]:
+        for tag, *_ in self._open[k:]:
             self._silent -= tag in SILENT
             self._links -= tag == "a"
         del self._open[k:]
 
     def handle_data(self, data: str) -> None:
+        if self._silent and not data.isspace():
+            self._end_head()
         if self._silent:
             return
         if self._fresh:
             if data.isspace():
                 return
-            around = next((x for x in reversed(self._open) if x[0] in BLOCKS), ("", 0, 0))
-            outside = next((x for x in reversed(self._open[:-1]) if x[0] in BLOCKS and x != around), ("", 0, 0))
+            around = next((x for x in reversed(self._open) if x[0] in BLOCKS), ("", 0, 0, 0))
+            outside = next((x for x in reversed(self._open[:-1]) if x[0] in BLOCKS and x != around), ("", 0, 0, 0))
             self.blocks.append(Block(outside[1], self._open[-1][2] if self._open else around[2]))
             self._fresh = False
         self.blocks[-1].pieces.append(data)
@@ -127,6 +150,13 @@ class _Page(HTMLParser):
             self.blocks[-1].linked += len(data)
 
 
+def _named(values: Iterable[str]) -> tuple[bool, bool]:
+    """Whether names speak for boilerplate, and whether they only do so beside other words, as site-header does."""
+    found = [words for name in " ".join(values).lower().split() if SETTINGS.isdisjoint(words := _NAME.findall(name))
+             and not BOILERPLATE_NAMES.isdisjoint(words)]
+    return bool(found), all(not BOILERPLATE_NAMES.issuperset(words) for words in found)
+
+
 def main_text(html: str) -> str:
     """The text of a page's content blocks, each with single spaces, joined by spaces."""
     page = _Page()
@@ -160,39 +190,53 @@ def _labels(found: list[tuple[Block, str]]) -> list[bool]:
 def _source_side(excess: list[int], edges: list[dict[int, int]]) -> list[bool]:
     """Push flow from nodes with capacity above zero to those below until none gets through.
 
-    Changes ``excess`` and ``edges`` to what is left of them. Nodes that the
-    source can still reach are on its side.
+    Each round finds how far every node is from the source and then fills all
+    shortest ways at once, so long pages need few rounds. Changes ``excess`` and
+    ``edges`` to what is left of them. Nodes that the source can still reach are on its side.
     """
+    near = [[*rooms] for rooms in edges]
     while True:
-        before: dict[int, int] = {i: -1 for i, e in enumerate(excess) if e > 0}
-        queue, end = deque(before), None
-        while queue and end is None:
+        level = {i: 0 for i, e in enumerate(excess) if e > 0}
+        sources, queue, reached = [*level], deque(level), False
+        while queue:
             i = queue.popleft()
+            if excess[i] < 0:
+                reached = True
+                continue
             for j, room in edges[i].items():
-                if room > 0 and j not in before:
-                    before[j] = i
-                    if excess[j] < 0:
-                        end = j
-                        break
+                if room > 0 and j not in level:
+                    level[j] = level[i] + 1
                     queue.append(j)
-        if end is None:
-            return [i in before for i in range(len(excess))]
-        path = [end]
-        while before[path[-1]] >= 0:
-            path.append(before[path[-1]])
-        steps = [(b, a) for a, b in zip(path, path[1:])]
-        flow = min(excess[path[-1]], -excess[end], *(edges[a][b] for a, b in steps))
-        excess[path[-1]] -= flow
-        excess[end] += flow
-        for a, b in steps:
-            edges[a][b] -= flow
-            edges[b][a] += flow
+        if not reached:
+            return [i in level for i in range(len(excess))]
+        tried = dict.fromkeys(level, 0)
+        for source in sources:
+            path = [source]
+            while path and excess[source] > 0:
+                i = path[-1]
+                if excess[i] < 0:
+                    flow = min(excess[source], -excess[i], *(edges[a][b] for a, b in pairwise(path)))
+                    excess[source] -= flow
+                    excess[i] += flow
+                    for a, b in pairwise(path):
+                        edges[a][b] -= flow
+                        edges[b][a] += flow
+                    path = [source]
+                elif tried[i] == len(near[i]):
+                    path.pop()
+                    if path:
+                        tried[path[-1]] += 1
+                elif edges[i][j := near[i][tried[i]]] > 0 and level.get(j) == level[i] + 1:
+                    path.append(j)
+                else:
+                    tried[i] += 1
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """``pages`` with column text, the main text of column html.
 
-    Character references are decoded. A null or empty page, or one without an
+    Character references are decoded. A page is read to its end however long it
+    is, and may leave out end tags as HTML allows. A null or empty page, or one without an
     article, gives an empty text. All other rows and columns stay; a column text
     that was there is replaced.
     """

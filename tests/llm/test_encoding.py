@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 
 import numpy as np
 import pytest
@@ -59,12 +60,27 @@ def test_conversations_read_back(spark):
      "Words of the page."),
     ("<body><div id=cookie-notice>We use cookies</div><form>Name <input></form><div><p>" + "plain words " * 20 + "</p></div>",
      ("plain words " * 20).strip()),
+    ("<head><title>T</title><article><p>No end tag before this", "No end tag before this"),
+    ("<html><head><meta charset=utf-8><title>T</title>" + "plain words " * 20, ("plain words " * 20).strip()),
+    ("<svg viewBox='0 0 1 1' /><article><p>After a picture</p><svg><path d='M0'/><text>label</text></svg> more", "After a picture more"),
+    ("<div class='post comment-enabled'><p>" + "plain words " * 20 + "</div>", ("plain words " * 20).strip()),
+    ("<div class=page-header-fixed><div class=site-header>Top</div><article><p>The article</article></div>", "The article"),
+    ("<div class=site-widget><main><p>The article</p></main>shop</div>", "The article"),
+    ("<article>Text</article><div id=comments class=comment-list><article>I agree</article></div>", "Text"),
     ("<script>var t='</p>'</script><style>p{}</style>", ""), ("", ""), ("<article>cut off &am", "cut off &am"),
 ])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+def test_long_pages_take_seconds():
+    # made up: short and long paragraphs in turn, so that almost every block is in doubt
+    page = "".join(f"<div><p>{'word ' * (k * 7919 % 60)}</p><p>a short one</p></div>" for k in range(25_000))
+    start = time.process_time()
+    assert len(html_text.main_text(page)) > 500_000
+    assert time.process_time() - start < 30
+
+
 def test_pages_keep_rows(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "<article><p>yes it is</p>", "y")], "page_id long, html string, text string")
     assert [(r.page_id, r.text) for r in html_text.extract(pages).orderBy("page_id").collect()] == [(1, ""), (2, "yes it is")]
