@@ -182,21 +182,18 @@ def _may_link(percent: int) -> str:
 def _all_pairs(members: DataFrame, percent: int) -> DataFrame:
     """All pairs of sets from different components that can still reach the threshold.
 
-    Of a candidate pair, the rare shingles that both sets list are counted. Up to
+    The rare shingles that both sets list are counted where they are found. Up to
     the earlier end of the two lists these are all that the sets share; of the
     rest, they can share no more than what one set has left.
     """
     x, y = members.alias("x"), members.alias("y")
-    pairs = stored(x.join(y, F.expr(
-        f"x.shingle = y.shingle and x.set_id < y.set_id and x.root <> y.root and {_may_link(percent)}")).select(
-        F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"),
-        F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")).distinct(), "candidates")
     rest = f"({percent} * greatest(n_a, n_b) + 99) div 100 - 1"
-    listed = members.select("set_id", "shingle")
-    return pairs.join(listed.withColumnRenamed("set_id", "a"), "a").join(
-        listed.withColumnRenamed("set_id", "b"), ["b", "shingle"]).groupBy("a", "b", "n_a", "n_b").agg(
-        F.count("*").alias("rare")).where(
-        f"{100 + percent} * (rare + {rest}) >= {percent} * (n_a + n_b)").select("a", "b", "n_a", "n_b")
+    return x.join(y, F.expr(
+        "x.shingle = y.shingle and x.set_id < y.set_id and x.root <> y.root "
+        f"and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)")).groupBy(
+        F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")).agg(
+        F.count("*").alias("rare"), F.max(F.expr(_may_link(percent))).alias("able")).where(
+        f"able and {100 + percent} * (rare + {rest}) >= {percent} * (n_a + n_b)").select("a", "b", "n_a", "n_b")
 
 
 def _central_pairs(members: DataFrame, percent: int) -> DataFrame:
