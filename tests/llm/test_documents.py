@@ -199,3 +199,14 @@ def test_empty_tables(no_docs):
     assert mixing.mix(no_docs, mixing.cycled_weights(no_docs)).count() == 0
     assert quality.judge(no_docs, trusted).count() == 0
     assert toxicity.score(no_docs, toxicity.train(no_docs, labels)).count() == 0
+
+
+def test_lines_go_by_row_not_by_id(spark):
+    # made up: one id with two texts, a row that repeats exactly, and columns named as the operator's own
+    shared, own = "please read the terms of use before you continue", "this sentence stands in one place only, nowhere else"
+    rows = [(1, f"{own} one\n{shared}", 1, "h"), (7, f"{shared}\nvery different words here", 2, "h"),
+            (7, "not seen before, and long enough to count\nanother line of its own kind", 3, "h"),
+            (9, "the last row comes twice over", 4, "h"), (9, "the last row comes twice over", 4, "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, removed int, hash string")
+    got = sorted(map(tuple, lines.drop_repeated_lines(docs).collect()))
+    assert got == sorted([rows[0], (7, "very different words here", 2, "h"), *rows[2:]])
