@@ -105,17 +105,15 @@ def check_contract(df: DataFrame, contract: T.StructType, required: Sequence[str
 def source_freshness(raw: DataFrame, as_of: dt.datetime | str | None = None,
                      warn_after_seconds: int = 3600, error_after_seconds: int = 86400,
                      col: str = "loaded_at") -> DataFrame:
-    """Age of the latest load: 'error' over a day, 'warn' over an hour, else 'pass'.
-    An empty table gives NULLs and 'error'."""
+    """Age of the latest load: 'error' over a day, 'warn' over an hour, else 'pass'; a
+    fraction of a second over counts. An empty table gives NULLs and 'error'."""
     latest = F.max(F.col(col).cast("timestamp_ntz"))
     age = F.timestamp_diff("MICROSECOND", F.col("latest_loaded_at"), as_timestamp_ntz(as_of))
     return (raw.agg(latest.alias("latest_loaded_at"))
             .withColumn("age_micros", age)
-            .select("latest_loaded_at",
-                    F.expr("age_micros div 1000000").cast("bigint").alias("age_seconds"))
-            .select("latest_loaded_at", "age_seconds",
-                    F.when(F.col("age_seconds").isNull() | (F.col("age_seconds") > error_after_seconds), "error")
-                    .when(F.col("age_seconds") > warn_after_seconds, "warn")
+            .select("latest_loaded_at", F.expr("age_micros div 1000000").cast("bigint").alias("age_seconds"),
+                    F.when(F.col("age_micros").isNull() | (F.col("age_micros") > error_after_seconds * 1_000_000), "error")
+                    .when(F.col("age_micros") > warn_after_seconds * 1_000_000, "warn")
                     .otherwise("pass").alias("status")))
 
 
