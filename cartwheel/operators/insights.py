@@ -239,8 +239,7 @@ def product_recommendations(items: DataFrame, top: int = 10) -> DataFrame:
 
     Two products are as similar as the number of customers with both, over the square
     root of the product of their buyer counts. A product's score is its summed
-    similarity to all that the customer has bought. Scores that agree to nine
-    decimals are ties, which go to the smaller product id.
+    similarity to all that the customer has bought.
     """
     bought = items.select("customer_id", "product_id").dropna().distinct()
     buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
@@ -255,6 +254,17 @@ def product_recommendations(items: DataFrame, top: int = 10) -> DataFrame:
     scores = (bought.join(similar, "product_id")
               .groupBy("customer_id", F.col("other").alias("product_id")).agg(F.sum("similarity").alias("score"))
               .join(bought, ["customer_id", "product_id"], "left_anti"))
-    best = Window.partitionBy("customer_id").orderBy(F.round("score", 9).desc(), "product_id")
-    return (scores.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
+    return best_products(scores, top)
+
+
+def best_products(scores: DataFrame, top: int) -> DataFrame:
+    """The ``top`` products per customer by score, numbered from 1.
+
+    A score within 1e-9 of the next higher one ties with it; ties go to the smaller product id.
+    """
+    customer = Window.partitionBy("customer_id")
+    falling = customer.orderBy(F.desc("score"), "product_id")
+    lower = F.coalesce(F.lag("score").over(falling) - F.col("score") > F.lit("0.000000001").cast("decimal(10,9)"), F.lit(True))
+    levels = scores.withColumn("lower", lower).withColumn("level", F.sum(F.col("lower").cast("int")).over(falling))
+    return (levels.withColumn("rank", F.row_number().over(customer.orderBy("level", "product_id"))).filter(F.col("rank") <= top)
             .select("customer_id", "rank", "product_id", F.col("score").cast("double").alias("score")))

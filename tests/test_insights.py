@@ -7,6 +7,7 @@ import itertools
 
 from pyspark.sql import functions as F
 
+from cartwheel.operators import insights
 from cartwheel.plans import analysis, warehouse
 
 
@@ -77,3 +78,12 @@ def test_top_products_per_week(spark, tables_dir):
         ranked.sort(key=lambda r: r.rank)
         assert [r.rank for r in ranked] == list(range(1, len(ranked) + 1)) and len(ranked) <= 10
         assert all(a.mentions >= b.mentions for a, b in zip(ranked, ranked[1:]))
+
+
+def test_nearly_equal_scores_are_ties(spark):
+    # the first two lie on either side of a rounding border, yet only 2e-10 apart
+    scores = spark.createDataFrame([("c", "b", "0.1234567896"), ("c", "a", "0.1234567894"), ("c", "z", "0.5"),
+                                    ("c", "0", "0.1234567880"), ("d", "x", "0.1")], "customer_id string, product_id string, s string")
+    got = insights.best_products(scores.select("customer_id", "product_id", F.col("s").cast("decimal(28,18)").alias("score")), 3)
+    assert sorted((r.customer_id, r["rank"], r.product_id) for r in got.collect()) == [
+        ("c", 1, "z"), ("c", 2, "a"), ("c", 3, "b"), ("d", 1, "x")]
