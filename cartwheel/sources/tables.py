@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.session import shared_dir
 
+#: Spark's setting for removing the shuffle files of a query as soon as it has ended.
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -21,11 +24,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet to a new path in the shared folder and read it back.
 
     Later steps start from the written files, so they neither repeat the work
-    before them nor depend on the executors that did it.
+    before them nor depend on the executors that did it. The shuffle files behind
+    the table are of no more use then and are dropped at once.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(_DROP_SHUFFLES, "false")
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
