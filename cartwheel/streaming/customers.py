@@ -46,6 +46,8 @@ def _append(rows: DataFrame, table: str, batch_id: int) -> None:
 
 
 def _fold(spark: SparkSession, table: str, key: str, batch_id: int) -> None:
+    if batch_id - 1 in committed_batches(spark, f"{table}/folded"):
+        return  # a repeated batch finds its fold written
     log = _log(spark, table, before=batch_id)
     if log is not None:
         write_batch(_newest(log, key), f"{table}/folded", batch_id - 1)
