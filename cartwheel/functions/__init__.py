@@ -2,8 +2,9 @@
 
 from cartwheel.functions.columns import (
     as_timestamp, as_timestamp_ntz, calendar_parts, day_diff, exact_avg, exact_sum,
-    full_name, half_up, money, to_double, utc_wall_clock,
+    full_name, half_up, latest_known, money, to_double, trimmed, utc_wall_clock,
 )
 
 __all__ = ["as_timestamp", "as_timestamp_ntz", "calendar_parts", "day_diff", "exact_avg",
-           "exact_sum", "full_name", "half_up", "money", "to_double", "utc_wall_clock"]
+           "exact_sum", "full_name", "half_up", "latest_known", "money", "to_double", "trimmed",
+           "utc_wall_clock"]

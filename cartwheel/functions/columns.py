@@ -61,6 +61,16 @@ def seconds_between(start: Column, end: Column) -> Column:
                 for unit, size in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1))), F.lit(0))
 
 
+def trimmed(col: str | Column) -> Column:
+    """Text without leading and trailing white space; NULL when nothing is left."""
+    return F.nullif(F.regexp_replace(_c(col), r"^\s+|\s+$", ""), F.lit(""))
+
+
+def latest_known(col: str) -> Column:
+    """Aggregate: the value of ``col`` on the latest event that has one, for rows unique in event_at and event_id."""
+    return F.max_by(col, F.when(F.col(col).isNotNull(), F.struct("event_at", "event_id"))).alias(col)
+
+
 def full_name(first: str | Column, last: str | Column) -> Column:
     """First name, a space, last name; NULL when either part is NULL."""
     return F.concat(_c(first), F.lit(" "), _c(last))

@@ -68,3 +68,28 @@ def customer_dimension(events: DataFrame, as_of: dt.datetime | str | None = None
                     segment_of().alias("customer_segment"),
                     status_of(as_of).alias("customer_activity_status"),
                     as_timestamp(run_time if run_time is not None else as_of).alias("processed_at")))
+
+
+def dimension_drift(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Profiles on which an incrementally kept customer dimension differs from a full rebuild.
+
+    drift is ``missing`` or ``extra`` for profiles that only the rebuilt or only the
+    kept dimension has, ``figures`` when orders, spend or the last order differ, and
+    ``status`` when only the activity status does. Amounts less than half a cent
+    apart are equal. Both dimensions hold a profile once.
+    """
+    figures = {"total_orders": "orders", "total_spent": "spent", "last_order_date": "last_order_date",
+               "customer_activity_status": "status"}
+    row = F.struct(*[F.col(c).alias(name) for c, name in figures.items()])
+    sides = kept.select(*PROFILE_COLUMNS, row.alias("kept")).unionByName(
+        rebuilt.select(*PROFILE_COLUMNS, row.alias("rebuilt")), allowMissingColumns=True)
+    k, r = (lambda name, side=side: F.col(f"{side}.{name}") for side in ("kept", "rebuilt"))
+    same_spent = F.coalesce(F.abs(k("spent") - r("spent")) < 0.005, k("spent").isNull() & r("spent").isNull())
+    same_figures = k("orders").eqNullSafe(r("orders")) & same_spent & k("last_order_date").eqNullSafe(r("last_order_date"))
+    drift = (F.when(F.col("kept").isNull(), "missing").when(F.col("rebuilt").isNull(), "extra")
+             .when(~same_figures, "figures").when(~k("status").eqNullSafe(r("status")), "status"))
+    return (sides.groupBy(*PROFILE_COLUMNS).agg(F.max("kept").alias("kept"), F.max("rebuilt").alias("rebuilt"))
+            .select(*PROFILE_COLUMNS, drift.alias("drift"),
+                    *[side(name).alias(f"{label}_{name}") for name in figures.values()
+                      for label, side in (("kept", k), ("rebuilt", r))])
+            .where("drift IS NOT NULL"))

@@ -8,12 +8,12 @@ import uuid
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import attribution, insights, orders, repeat_orders, sessions, staging
+from cartwheel.operators import attribution, demand, insights, orders, repeat_orders, sessions, staging
 from cartwheel.plans import warehouse
 from cartwheel.plans.warehouse import AS_OF, staged
 from cartwheel.session import shared_dir
 from cartwheel.sources import landing
-from cartwheel.sources.tables import read_table
+from cartwheel.sources.tables import read_table, stored
 
 
 def true_first_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,6 +98,17 @@ def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
 def repeat_purchase_scores(spark: SparkSession, folder: str, cut: dt.datetime = dt.datetime(2026, 1, 1)) -> DataFrame:
     """Who is likely to order again within 30 days of the cut, beside who did. The fitted model is saved in the shared folder."""
     events = read_table(spark, folder, "staged_events")
-    path = f"{shared_dir(spark).rstrip('/')}/reorder-model-{uuid.uuid4().hex}"
-    repeat_orders.fit_reorders(events, cut).save(path)
-    return repeat_orders.reorder_scores(events, cut, PipelineModel.load(path))
+    return repeat_orders.reorder_scores(events, cut, _saved(spark, repeat_orders.fit_reorders(events, cut), "reorder-model"))
+
+
+def demand_forecast(spark: SparkSession, folder: str, cut: dt.date = dt.date(2025, 12, 29)) -> DataFrame:
+    """The units of each product forecast for the four weeks from the cut on, beside those ordered. The model is saved as above."""
+    weekly = stored(demand.weekly_units(staging.flatten_order_items(staged(spark, folder))), "weekly-units")
+    return demand.demand_forecast(weekly, cut, _saved(spark, demand.fit_demand(weekly, cut), "demand-model"))
+
+
+def _saved(spark: SparkSession, model: PipelineModel, label: str) -> PipelineModel:
+    """``model`` read back from where it was saved."""
+    path = f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    model.save(path)
+    return PipelineModel.load(path)
