@@ -6,11 +6,13 @@ import hashlib
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.llm import copies, lines, mixing, quality, repeats, shingle_join, toxicity
+from cartwheel.llm import copies, lines, mixing, quality, repeats, shingle_join, storage, toxicity
+from cartwheel.session import shared_dir
 
 SCHEMA = "doc_id long, text string, source string, size int, hash string, root long"
 WORDS = [a + b for a in "ka lo mi nu re sa ti vo".split() for b in "ba de fi go hu ja".split()]
@@ -156,6 +158,17 @@ def test_copies_are_found_among_many_looser_variants(spark):
     assert got == {k: text if k < 150 else "" for k, text in enumerate(texts)}
 
 
+def test_line_removal_is_the_same_in_small_parts_and_leaves_no_texts_behind(spark, docs, monkeypatch):
+    whole = sorted(map(str, lines.drop_repeated_lines(docs).collect()))
+    monkeypatch.setattr(lines, "PAIRS_AT_ONCE", 3, raising=False)
+    monkeypatch.setattr(storage, "SMALL_ROWS", 1)
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    assert sorted(map(str, lines.drop_repeated_lines(docs).collect())) == whole
+    assert not [path.name for path in set(folder.iterdir()) - before
+                if path.name.startswith(("line-bands", "line-marks", "line-texts", "marked-lines"))]
+
+
 def test_quality_counts_and_verdict(spark, docs, rows):
     good = [(1000 + k, _prose(random.Random(k), 60)) for k in range(60)]
     junk = [(2000 + k, " ".join(w + "$$$" for w in _prose(random.Random(k), 60).split())) for k in range(60)]
