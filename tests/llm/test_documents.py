@@ -105,6 +105,20 @@ def test_repeats_match_all_strings(docs, rows, length):
         assert got[i] == bytes(b for k, b in enumerate(text) if k not in gone), i
 
 
+def test_many_ranges_are_not_sent_to_every_executor(spark, docs, monkeypatch):
+    few = sorted(map(str, repeats.remove_repeats(docs, 50).collect()))
+    monkeypatch.setattr(repeats, "SMALL_RANGES", 1, raising=False)
+    monkeypatch.setattr(storage, "SMALL_ROWS", 1)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        many = repeats.remove_repeats(docs, 50)
+        assert "SortMergeJoin" in many._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(str, many.collect())) == few
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_mix_meets_targets_and_does_not_depend_on_partitions(docs, rows):
     weights = mixing.cycled_weights(docs)
     assert [r.weight for r in weights.orderBy(F.asc_nulls_last("source")).collect()] == [5, 2, 1, 5]
