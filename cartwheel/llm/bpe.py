@@ -29,6 +29,8 @@ from cartwheel.llm.storage import documents
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words whose encoding a task remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
+#: Rows whose texts and tokens a task holds as Python objects at one time.
+ROWS_AT_ONCE = 500
 
 
 def _byte_signs() -> list[str]:
@@ -211,13 +213,24 @@ def _mapped(df: DataFrame, source: str, target: str, kind: pa.DataType, sql_kind
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(path)
-        for batch in batches:
-            values = pa.array([function(vocab, v) for v in batch.column(at).to_pylist()], kind)
-            yield pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, target])
+        return _with_values(batches, at, target, kind, lambda value: function(vocab, value))
 
     return df.mapInArrow(run, StructType([*df.schema.fields]).add(target, sql_kind))
 
 
+def _with_values(batches: Iterator[pa.RecordBatch], at: int, target: str, kind: pa.DataType,
+                 function: Callable) -> Iterator[pa.RecordBatch]:
+    """The batches in short parts, each with ``function`` of column ``at`` as its last column ``target``.
+
+    Only one part's values are in memory at a time, however many rows a batch has.
+    """
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            part = batch.slice(start, ROWS_AT_ONCE)
+            values = pa.array([function(v) for v in part.column(at).to_pylist()], kind)
+            yield pa.RecordBatch.from_arrays([*part.columns, values], [*part.schema.names, target])
+
+
 def encoded_documents(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Every document encoded and decoded again, as token count and digests.
 
