@@ -145,3 +145,15 @@ def test_late_arrivals_are_the_rows_the_lookback_drops(spark):
     assert late == {"b": 0, "d": 7200}
     kept = {r.event_id for r in incremental.lookback_filter(batch, state, 3).collect()}
     assert kept.isdisjoint(late) and kept | set(late) == {"b", "c", "d"}
+
+
+def test_replay_leaves_stored_rows_in_place(spark, capsys):
+    state = staged(spark, [event("a", "s", BASE, "product_view", "c"), event("b", "s", BASE, "product_view", "c")])
+    batch = with_lineage(staged(spark, [event("b", "s", BASE, "add_to_cart", "c")]), hour="2026-02-05 13:00:00")
+    replay = incremental.replay_batches(state, batch, 3)
+    assert replay.exact and {r.event_id: r.event_type for r in replay.events.collect()} == {
+        "a": "product_view", "b": "add_to_cart"}
+    capsys.readouterr()
+    replay.events.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
