@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from cartwheel.operators.incremental import _key_side
+from cartwheel.operators.incremental import few_keys
 
 
 class Stored(NamedTuple):
@@ -30,7 +30,7 @@ def raw_customer(document: str = "event_data") -> Column:
 def without_customers(table: Stored, customers: DataFrame) -> DataFrame:
     """All rows that belong to none of ``customers``, repeats included; rows of no customer stay."""
     marked = table.rows.withColumn("_customer", table.customer)
-    gone = _key_side(customers.select(F.col("customer_id").alias("_customer")), ["_customer"], check_size=True)
+    gone = few_keys(customers.select(F.col("customer_id").alias("_customer")), ["_customer"])
     return marked.join(gone, "_customer", "left_anti").select(*table.rows.columns)
 
 

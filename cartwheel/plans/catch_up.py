@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cartwheel.operators import customers, history, incremental, orders, quality
+from cartwheel.operators import customers, history, incremental, quality
 from cartwheel.plans import pipeline
 from cartwheel.schemas import ORDER_FACT_COLUMNS
 from cartwheel.sources import landing
@@ -29,13 +29,14 @@ def catch_up(spark: SparkSession, root: str, staged_table: str, dim: DataFrame,
     default a new one under ``out``), merges them into the catalogue table
     ``staged_table`` and quarantines rows that breach its contract, and writes the next
     customer dimension and order history. Facts, reports and data tests depend on the
-    last state only, so they are made once, at the end.
+    last state only, so they are made once, at the end. The order facts behind the history
+    are carried on from day to day: only sessions with new or changed events are computed anew.
 
     Returns the log, which is also written: per day and table the rows after the run,
     the keys that the table lacked before, and the earlier keys whose rows the run
     replaced, closed or added to. A day whose files were all loaded earlier changes nothing.
     """
-    raw_path, log, events = raw_path or f"{out}/raw", [], None
+    raw_path, log, events, facts = raw_path or f"{out}/raw", [], None, None
     for day in landing_days(spark, root):
         run_time, work = dt.datetime.combine(day + dt.timedelta(days=1), dt.time()), f"{out}/{day}"
         before = raw.count() if raw is not None else 0
@@ -58,8 +59,9 @@ def catch_up(spark: SparkSession, root: str, staged_table: str, dim: DataFrame,
                                   f"{work}/dim_customers")
         log.append((day, "dim_customers", dim.count(), new, known))
 
-        facts = orders.order_facts(events).where("order_id IS NOT NULL").select(*ORDER_FACT_COLUMNS)
-        versions = pipeline._read_back(spark, history.snapshot_orders(order_history, facts, run_time),
+        facts = pipeline._read_back(spark, incremental.refresh_order_facts(events, facts, stage.sessions), f"{work}/fct_orders")
+        orders = facts.where("order_id IS NOT NULL").select(*ORDER_FACT_COLUMNS)
+        versions = pipeline._read_back(spark, history.snapshot_orders(order_history, orders, run_time),
                                        f"{work}/order_history")
         log.append((day, "order_snapshot", versions.count(), *history.key_changes(order_history, versions, ["order_id"])))
         order_history = versions
