@@ -85,5 +85,11 @@ def _only_written_partitions(spark: SparkSession) -> Iterator[None]:
 
 
 def _laid_out(rows: DataFrame, time: str) -> DataFrame:
-    """``rows`` with their date, last, and dealt out so that a date has few files and a large one several."""
-    return rows.drop(DATE).withColumn(DATE, F.to_date(time)).repartitionByRange(DATE, F.xxhash64(time))
+    """``rows`` with their date, last, and dealt out so that a date has few files and a large one several.
+
+    The rows of a session repeat its customer, so they take far less room when they are moved side by side.
+    The random number splits large dates; with a plain column, Spark would leave the first sort out.
+    """
+    beside = [c for c in ("session_id",) if c in rows.columns]
+    return rows.drop(DATE).withColumn(DATE, F.to_date(time)).sortWithinPartitions(DATE, *beside).repartitionByRange(
+        DATE, F.rand(0))

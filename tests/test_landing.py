@@ -11,7 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.operators import staging
+from cartwheel.operators import incremental, staging
 from cartwheel.sources import landing
 
 # Made-up event documents for the tests.
@@ -144,3 +144,17 @@ def test_lineage_numbers_across_splits_of_one_file(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert sorted(got) == [(i, i) for i in range(1, 3001)]
+
+
+def test_lines_stay_in_place_when_few_files_are_rejected(spark):
+    lines = spark.createDataFrame([("a", 1, "{}"), ("a", 2, None), ("b", 1, "{}"), ("c", 1, "{}"), ("c", 2, "{}")],
+                                  "source_file string, file_row_number long, event_data string").localCheckpoint()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rejected = landing.rejected_files(lines).localCheckpoint()
+        kept = landing.skip_bad_files(lines, incremental.few_keys(rejected, ["source_file"]))
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, kept.collect())) == [("b", 1, "{}"), ("c", 1, "{}"), ("c", 2, "{}")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
