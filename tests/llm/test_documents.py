@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -237,3 +238,12 @@ def test_lines_go_by_row_not_by_id(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, removed int, hash string")
     got = sorted(map(tuple, lines.drop_repeated_lines(docs).collect()))
     assert got == sorted([rows[0], (7, "very different words here", 2, "h"), *rows[2:]])
+
+
+def test_repeated_runs_are_dealt_to_turns(rows):
+    batch = pa.RecordBatch.from_pydict({"text": [row[1] for row in rows]}, pa.schema([("text", pa.string())]))
+    runs = [pa.Table.from_batches(repeats._parts(50, [], 20, turn, turns)(iter([batch]))).to_pylist()
+            for turn, turns in ((0, 1), (0, 2), (1, 2))]
+    assert max(len(runs[1]), len(runs[2])) < 0.7 * len(runs[0])
+    assert not {r["core"] for r in runs[1]} & {r["core"] for r in runs[2]}
+    assert sorted(map(str, runs[0])) == sorted(map(str, runs[1] + runs[2]))
