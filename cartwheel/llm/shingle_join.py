@@ -182,18 +182,23 @@ def _may_link(percent: int) -> str:
 def _all_pairs(members: DataFrame, percent: int) -> DataFrame:
     """All pairs of sets from different components that can still reach the threshold.
 
-    The rare shingles that both sets list are counted where they are found. Up to
-    the earlier end of the two lists these are all that the sets share; of the
-    rest, they can share no more than what one set has left.
+    The smaller set of a pair must share one of its very rarest shingles, so
+    shingles that many sets list late bring no pairs. Of the pairs found, the rare
+    shingles that both sets list are counted. Up to the earlier end of the two
+    lists these are all that the sets share; of the rest, they can share no more
+    than what one set has left.
     """
-    x, y = members.alias("x"), members.alias("y")
-    rest = f"({percent} * greatest(n_a, n_b) + 99) div 100 - 1"
-    return x.join(y, F.expr(
-        "x.shingle = y.shingle and x.set_id < y.set_id and x.root <> y.root "
-        f"and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)")).groupBy(
-        F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")).agg(
-        F.count("*").alias("rare"), F.max(F.expr(_may_link(percent))).alias("able")).where(
-        f"able and {100 + percent} * (rare + {rest}) >= {percent} * (n_a + n_b)").select("a", "b", "n_a", "n_b")
+    x, y = members.where(f"{100 + percent} * left >= {2 * percent} * n").alias("x"), members.alias("y")
+    pairs = x.join(y, F.expr(
+        "x.shingle = y.shingle and x.root <> y.root and (x.n < y.n or x.n = y.n and x.set_id < y.set_id) "
+        f"and {_may_link(percent)}")).select(
+        F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")).distinct()
+    lists = members.groupBy("set_id").agg(F.collect_list("shingle").alias("rare"))
+    rest = f"({percent} * n_b + 99) div 100 - 1"
+    return pairs.join(lists.select(F.col("set_id").alias("a"), F.col("rare").alias("rare_a")), "a").join(
+        lists.select(F.col("set_id").alias("b"), F.col("rare").alias("rare_b")), "b").where(
+        f"{100 + percent} * (size(array_intersect(rare_a, rare_b)) + {rest}) >= {percent} * (n_a + n_b)").select(
+        "a", "b", "n_a", "n_b")
 
 
 def _central_pairs(members: DataFrame, percent: int) -> DataFrame:

@@ -93,6 +93,27 @@ def test_near_groups_match_all_pairs(docs, rows, words, percent):
     assert len(links) > 60
 
 
+def _joined_rows(plan) -> int:
+    """Rows that the joins of an executed plan have made."""
+    own = plan.metrics().get("numOutputRows").get().value() if "Join" in plan.nodeName() else 0
+    return own + sum(_joined_rows(plan.children().apply(k)) for k in range(plan.children().size()))
+
+
+def test_a_shingle_of_many_sets_does_not_pair_them_all(spark):
+    # 300 sets list a common shingle last; only the first two share their rarest ones
+    rows = [(at if k < 2 else 1000 * k + at, k, 100, 100 - at, k) for k in range(300) for at in range(15)]
+    rows += [(-1, k, 100, 85, k) for k in range(300)]
+    members = spark.createDataFrame(rows, "shingle long, set_id long, n int, left int, root long")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        pairs = shingle_join._all_pairs(members, 85)
+        assert [tuple(r) for r in pairs.collect()] == [(0, 1, 100, 100)]
+        assert _joined_rows(pairs._jdf.queryExecution().executedPlan()) < 300
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
 @pytest.mark.parametrize("length", [50, 400])
 def test_repeats_match_all_strings(docs, rows, length):
     texts = {row[0]: (row[1] or "").encode() for row in rows}
