@@ -31,6 +31,9 @@ EVIDENCE = 20
 #: Score from which on a text is called toxic.
 THRESHOLD = 0.7
 
+#: Training documents that a step of the fit takes at a time, so that it needs little memory beyond their votes.
+FITTED_AT_ONCE = 1_024
+
 _WORD = re.compile(r"[^\W\d_]+")
 _STEMS = range(3, 9)
 
@@ -164,12 +167,21 @@ def _votes(sample: DataFrame, voters: list[str]) -> tuple[np.ndarray, np.ndarray
                                               batch.column("toxic")], ["fired", "size", "toxic"])
 
     rows = sorted(map(tuple, sample.mapInArrow(voted, "fired array<int>, size int, toxic int").collect()))
-    fired = np.zeros((len(rows), len(voters)), dtype=np.float32)
+    fired = np.zeros((len(rows), len(voters)), dtype=np.uint8)
     for k, (places, _, _) in enumerate(rows):
         fired[k, places] = 1
     return fired, np.array([r[1] for r in rows]), np.array([float(r[2] > 0) for r in rows])
 
 
+def _parts(fired: np.ndarray) -> list[slice]:
+    return [slice(at, at + FITTED_AT_ONCE) for at in range(0, len(fired), FITTED_AT_ONCE)]
+
+
+def _summed(fired: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    """Per document the odds of its voters, added up."""
+    return np.concatenate([fired[part] @ odds for part in _parts(fired)])
+
+
 def _label_model(fired: np.ndarray, toxic: np.ndarray, steps: int = 8, trust: float = 0.995
                  ) -> tuple[np.ndarray, np.ndarray]:
     """Probability that each document is toxic and log-odds of each voter, by expectation maximisation.
@@ -186,16 +198,21 @@ def _label_model(fired: np.ndarray, toxic: np.ndarray, steps: int = 8, trust: fl
         share = belief.mean()
         rates = []
         for weight in (belief, 1 - belief):
-            rates.append((weight @ fired + 0.1) / (weight.sum() + 1))
+            rates.append((sum(weight[part] @ fired[part] for part in _parts(fired)) + 0.1) / (weight.sum() + 1))
         if_toxic, if_not = rates
-        centred = fired - np.outer(belief, if_toxic).astype(np.float32) - np.outer(1 - belief, if_not).astype(np.float32)
-        spread = np.sqrt((centred ** 2).sum(axis=0)) + 1e-9
-        together = np.clip((centred.T @ centred) / np.outer(spread, spread), 0, 1)
+        squares = products = 0
+        for part in _parts(fired):
+            centred = (fired[part] - np.outer(belief[part], if_toxic).astype(np.float32)
+                       - np.outer(1 - belief[part], if_not).astype(np.float32))
+            squares = squares + (centred ** 2).sum(axis=0)
+            products = products + centred.T @ centred
+        spread = np.sqrt(squares) + 1e-9
+        together = np.clip(products / np.outer(spread, spread), 0, 1)
         weight = 1 / np.maximum(1, np.where(together > 0.1, together, 0).sum(axis=1))
         yes = weight * np.log(if_toxic / if_not)
         no = weight * np.log((1 - if_toxic) / (1 - if_not))
         odds = yes - no
-        logit = np.log(share / (1 - share)) + label + fired @ odds + no.sum()
+        logit = np.log(share / (1 - share)) + label + _summed(fired, odds) + no.sum()
         belief = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
     return belief, odds
 
@@ -209,14 +226,18 @@ def _classifier(fired: np.ndarray, sizes: np.ndarray, belief: np.ndarray, odds:
     """
     if not len(fired):
         return Model({}, -10.0, 0.0)
-    x = np.column_stack([fired, fired @ odds, np.log1p(sizes), np.ones(len(fired))]).astype(np.float64)
-    ridge = np.full(x.shape[1], penalty)
+    ridge = np.full(fired.shape[1] + 3, penalty)
     ridge[-3:] = 0.001
-    w = np.zeros(x.shape[1])
+    w = np.zeros(len(ridge))
     for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        gradient = x.T @ (p - belief) + ridge * w
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(ridge), gradient)
+        slope = curve = 0
+        for part in _parts(fired):
+            x = np.column_stack([fired[part], fired[part] @ odds, np.log1p(sizes[part]), np.ones(len(sizes[part]))])
+            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+            slope = slope + x.T @ (p - belief[part])
+            curve = curve + (x * (p * (1 - p) + 1e-6)[:, None]).T @ x
+        gradient = slope + ridge * w
+        step = np.linalg.solve(curve + np.diag(ridge), gradient)
         w -= step
         if np.abs(step).max() < 1e-4:
             break

@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -238,6 +240,26 @@ def test_toxicity_on_held_out_documents(spark):
     assert [r.predicted for r in toxicity.score(odd, model).collect()] == [0, 0]
 
 
+def test_toxicity_is_fitted_in_parts_with_little_memory(monkeypatch):
+    draw = np.random.default_rng(4)
+    toxic = (draw.random(9000) < 0.3).astype(float)
+    fired = (draw.random((9000, 200)) < 0.02 + 0.1 * toxic[:, None]).astype(np.uint8)
+    sizes, voters = draw.integers(20, 90, 9000), [a + b for a in WORDS for b in WORDS][:200]
+
+    def fitted():
+        return toxicity._classifier(fired, sizes, *toxicity._label_model(fired, toxic), voters)
+
+    tracemalloc.start()
+    model = fitted()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < fired.size * 8  # no copy of all votes as numbers
+    monkeypatch.setattr(toxicity, "FITTED_AT_ONCE", 9000, raising=False)
+    whole = fitted()
+    texts = ["", *(" ".join(draw.choice(voters, 9)) for _ in range(20))]
+    assert [model.score(t, {}) for t in texts] == pytest.approx([whole.score(t, {}) for t in texts], rel=1e-3)
+
+
 def test_empty_tables(no_docs):
     trusted = no_docs.select("doc_id")
     labels = no_docs.selectExpr("doc_id", "1 as toxic")
